@@ -23,7 +23,7 @@ from quarry.operators.keys import assign_keys
 from quarry.operators.quality import ConstraintViolation
 from quarry.operators.relational import latest_by
 from quarry.plans.sqltext import exact_mean_sql
-from quarry.session import output_root
+from quarry.session import checkpoint_dir, output_root
 from quarry.sources.store import commit, read_committed
 from quarry.sources.tables import Tables
 
@@ -584,7 +584,8 @@ def dishes_delete_restrict_job(spark: SparkSession, tables_dir: str,
     root = out_root or f"{output_root(spark)}/delivery/dishes"
     t = Tables(spark, tables_dir)
     blockers, remaining = delete_dishes_restrict(t.dishes, t.delivery_orders)
-    blockers = blockers.checkpoint(eager=True) if _has_checkpoint(spark) else blockers.cache()
+    checkpoint_dir(spark)
+    blockers = blockers.checkpoint(eager=True)
     if blockers.limit(1).count() == 0:
         commit(spark, root, {"dishes": remaining})
     return blockers
@@ -599,15 +600,6 @@ def order_renumber_job(spark: SparkSession, tables_dir: str, out_root: str | Non
     return read_committed(spark, root, "order_map")
 
 
-def _has_checkpoint(spark: SparkSession) -> bool:
-    from quarry.session import checkpoint_dir
-    try:
-        checkpoint_dir(spark)
-        return True
-    except RuntimeError:
-        return False
-
-
 # --------------------------------------------------------------------------- reference SQL
 
 DISTINCT_ORDERS_SQL = "(SELECT DISTINCT ON (order_id) * FROM delivery_orders)"

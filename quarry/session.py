@@ -36,17 +36,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for reliable checkpoints.
 
     Read from the session (``spark.checkpoint.dir`` or an earlier
-    ``setCheckpointDir``); jobs never invent a machine-local folder.
+    ``setCheckpointDir``). Only when the session names none, a ``_checkpoints``
+    folder under the shared output root is used; never a machine-local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder")
-    sc.setCheckpointDir(configured)
+    sc.setCheckpointDir(configured or f"{output_root(spark)}/_checkpoints")
     return sc.getCheckpointDir()
 
 
