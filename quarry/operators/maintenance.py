@@ -24,19 +24,23 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str],
            columns: Sequence[str] | None = None) -> DataFrame:
     """Insert source rows with new keys; for existing keys replace ``columns``.
 
-    Source nulls do overwrite (a presence flag marks matched rows). A key that
-    occurs twice in ``source`` fails the job.
+    Inserted rows take every column the source has; matched rows change only
+    ``columns``, and source nulls do overwrite (a presence flag marks matched
+    rows). A key that occurs twice in ``source`` fails the job.
     """
     require_single_source_rows(source, keys)
     cols = list(columns or [c for c in target.columns if c not in keys])
-    s = source.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in cols]).withColumn("_hit", F.lit(True))
-    joined = target.join(s, list(keys), "full_outer")
+    carried = [c for c in source.columns if c not in keys and c in target.columns]
+    s = source.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in carried]).withColumn("_hit", F.lit(True))
+    joined = target.withColumn("_was", F.lit(True)).join(s, list(keys), "full_outer")
     out = []
     for c in target.columns:
         if c in keys:
             out.append(F.col(c))
-        elif c in cols:
+        elif c in cols and c in carried:
             out.append(F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
+        elif c in carried:
+            out.append(F.when(F.col("_was").isNull(), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
         else:
             out.append(F.col(c))
     return joined.select(*out)

@@ -50,8 +50,9 @@ def write_quarterly(logs: DataFrame, out_dir: str, quarters=QUARTERS) -> None:
     rewrites the same rows and never doubles them.
     """
     labelled = distinct_logs(logs).withColumn("partition", quarter_label(F.col("log_date"), quarters))
+    # No shuffle by label: a quarter holds a quarter of the rows, so every
+    # task writes its own file per quarter instead of one task per quarter.
     (labelled.where(F.col("partition").isNotNull())
-             .repartition("partition")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("partition").parquet(f"{out_dir}/quarters"))
     labelled.where(F.col("partition").isNull()).drop("partition") \
