@@ -52,9 +52,10 @@ def assign_keys(df: DataFrame, order: list[Column | str], key_col: str = "id",
 def stable_uuid(*cols: Column | str) -> Column:
     """A UUID-formatted string derived from the given natural key columns.
 
-    The md5 of the JSON-encoded key, laid out as 8-4-4-4-12 lower-case hex, so
-    recomputing a table yields the same ids.
+    The md5 of the key values as a JSON array (positional, so column names do
+    not matter), laid out as 8-4-4-4-12 lower-case hex; recomputing a table
+    yields the same ids.
     """
-    h = F.md5(F.to_json(F.struct(*cols)))
+    h = F.md5(F.to_json(F.array(*[(F.col(c) if isinstance(c, str) else c).cast("string") for c in cols])))
     return F.concat_ws("-", h.substr(1, 8), h.substr(9, 4), h.substr(13, 4),
                        h.substr(17, 4), h.substr(21, 12))
