@@ -287,7 +287,7 @@ def customers_by_prefix_job(spark: SparkSession, tables_dir: str, prefix: str =
     return customers_by_prefix(_raw(spark, tables_dir), prefix)
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB SQL of each result
 
 # Kept sales with the descriptor split, as DuckDB SQL over car_sales_raw.
 KEPT_SALES_SQL = """

@@ -243,9 +243,12 @@ def above_average_dishes(orders: DataFrame, dishes: DataFrame) -> DataFrame:
     costs one partial aggregate, not a skewed shuffle.
     """
     per_item = item_lines(distinct_orders(orders)).groupBy("item").agg(F.sum("count").alias("total"))
-    stats = per_item.agg(F.sum("total").alias("grand"), F.count(F.lit(1)).alias("items"))
-    above = per_item.where(F.col("total") * stats.select("items").scalar()
-                           > stats.select("grand").scalar())
+    # The summary is a global aggregate, so exactly one row; joining on a
+    # constant broadcasts it and lets both sides reuse one per-item exchange.
+    stats = per_item.agg(F.sum("total").alias("grand"), F.count(F.lit(1)).alias("items")) \
+        .withColumn("_one", F.lit(1))
+    above = (per_item.withColumn("_one", F.lit(1)).join(F.broadcast(stats), "_one")
+                     .where(F.col("total") * F.col("items") > F.col("grand")).select("item", "total"))
     return (above.join(dishes.select(F.col("object_id").alias("item"), "name"), "item")
                  .groupBy("name").agg(F.sum("total").cast("long").alias("orders_quantity"))
                  .orderBy(F.desc("orders_quantity"), "name"))
@@ -600,7 +603,7 @@ def order_renumber_job(spark: SparkSession, tables_dir: str, out_root: str | Non
     return read_committed(spark, root, "order_map")
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB SQL of each result
 
 DISTINCT_ORDERS_SQL = "(SELECT DISTINCT ON (order_id) * FROM delivery_orders)"
 

@@ -310,7 +310,7 @@ def log_orphans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_orphans(t.employees, t.projects, t.work_logs)
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB SQL of each result
 
 INDEX_RATES_SQL = """
 SELECT id, name, CAST(round(CAST(rate AS DECIMAL(20,0)) *

@@ -1,6 +1,6 @@
-"""Small builders for the reference SQL texts kept beside each job.
+"""Small builders for the DuckDB SQL texts kept beside each job.
 
-The reference SQL is written for DuckDB, whose decimal division returns a
+The SQL texts are written for DuckDB, whose decimal division returns a
 double. To state exact half-up rounding there, means of non-negative decimals
 are computed with 128-bit integers.
 """

@@ -142,7 +142,7 @@ def daily_visitors_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return daily_visitors_approx(Tables(spark, tables_dir).user_logs)
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- DuckDB SQL of each result
 
 PARTITION_QUARTERLY_SQL = """
 WITH d AS (SELECT DISTINCT ON (log_id) * FROM user_logs),
