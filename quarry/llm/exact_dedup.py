@@ -93,7 +93,8 @@ def mark_copies(docs: DataFrame, max_filter_bits: int = 1 << 28) -> DataFrame:
     tested = stage(rows.mapInArrow(test, f"{ddl}, possible boolean"), "tested-hashes")
     possible = tested.where("possible")
     best = F.min(F.struct(-F.col("chars"), F.col("doc_id").isNull(), F.col("doc_id"), F.col("row")))
-    groups = possible.groupBy("sha").agg(F.count("*").alias("group_size"), best.alias("best"))
+    # Stored, so that the join below has a plain shuffle that is split where one group is large.
+    groups = stage(possible.groupBy("sha").agg(F.count("*").alias("group_size"), best.alias("best")), "copy-groups")
     copies = possible.join(groups, "sha").select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
         (F.col("best.row") == F.col("row")).alias("kept"), "sha")

@@ -207,7 +207,8 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     placed = classes.join(components, "set_id", "left").select(
         "set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    of_class = placed.join(smallest, "component").select("set_id", "component_id")
+    # Stored, so that the join below has a plain shuffle that is split where one class has many copies.
+    of_class = stage(placed.join(smallest, "component").select("set_id", "component_id"), "class-components")
     return (sketched.join(of_class, "set_id", "left")
             .withColumn("component_id", F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")))
             .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
