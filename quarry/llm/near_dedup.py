@@ -6,10 +6,13 @@
    similar enough share many retained values, so each class needs only its
    rarest ones (prefix filtering). Common passages drop out of the lists, unless
    they make up most of a text.
-3. In each list all classes are compared with one pivot, which joins large
-   groups in linear time. Only then are members of a list that are still in
-   different components compared with one another.
-4. A pair's similarity is estimated from the sketch of its union, and the pairs
+3. In each list all classes are compared with one pivot, the member whose values
+   are the most common. It is the closest to what a group was copied from, so
+   this joins large groups in linear time.
+4. Members of a list that are still in different components are compared with
+   one another, as far as their sizes and the shingles that only they have
+   leave the similarity possible.
+5. A pair's similarity is estimated from the sketch of its union, and the pairs
    that may pass are confirmed on their full sets.
 """
 
@@ -32,6 +35,8 @@ SKETCH_SIZE = 32
 # At a similarity of 0.75 two sketches share 24 values on average; fewer than 12
 # has a probability below one in a million.
 LEAST_SHARED = 12
+# Bands of set sizes for each factor of e.
+SIZE_BANDS = 40
 TO_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\v\f\r", "abcdefghijklmnopqrstuvwxyz     ")
 
 
@@ -96,7 +101,8 @@ def sketch(docs: DataFrame) -> DataFrame:
 
 
 def candidate_lists(classes: DataFrame) -> DataFrame:
-    """Inverted lists (``value``, ``set_id``) of each class's rarest retained values.
+    """Inverted lists (``value``, ``set_id``) of each class's rarest retained values,
+    and its ``weight``: how common its values are.
 
     A pair to be found shares at least ``least`` retained values. With the
     values in one common order, rare ones first, it must then share one of the
@@ -110,8 +116,26 @@ def candidate_lists(classes: DataFrame) -> DataFrame:
               .agg(F.sort_array(F.collect_list(F.struct("uses", "value"))).alias("common")))
     prefix = classes.select("set_id", (retained - least + 1).cast("int").alias("prefix"), retained.alias("all"))
     rarest = F.slice("common", 1, F.greatest(F.lit(0), F.col("prefix") - F.col("all") + F.size("common")))
+    weight = F.aggregate("common", F.lit(0.0), lambda total, c: total + F.log(c["uses"].cast("double")))
     return (common.join(prefix, "set_id")
-            .select("set_id", F.explode(rarest).alias("c")).select("c.value", "set_id"))
+            .select("set_id", weight.alias("weight"), F.explode(rarest).alias("c")).select("c.value", "set_id", "weight"))
+
+
+def full_sets(ids: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """``set_id`` and ``members`` (all shingles, sorted as unsigned) of some classes."""
+    wanted = ids.select("set_id").distinct().join(classes.select("set_id", "doc_id"), "set_id")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingles(text) for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()), batch.column("set_id"),
+                 pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["found", "set_id", "members"])
+
+    texts = docs.select(F.col("doc_id").alias("id"), "text").join(
+        wanted, F.col("id").eqNullSafe(F.col("doc_id"))).select("text", "set_id")
+    return stage(texts.mapInArrow(run, "found binary, set_id binary, members array<long>")
+                 .where("found = set_id").dropDuplicates(["set_id"]).select("set_id", "members"), "full-sets")
 
 
 def may_be_similar(a: Column, b: Column) -> Column:
@@ -130,26 +154,13 @@ def confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int)
         pairs.distinct().join(left, "a").join(right, "b")
         .where(F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent)
         .where(may_be_similar(F.col("ra"), F.col("rb"))).select("a", "b"), "likely-pairs")
-    needed = likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    wanted = needed.join(classes.select("set_id", "doc_id"), "set_id")
-
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingles(text).tobytes() for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([xxhash.xxh3_128_digest(s) for s in sets], pa.binary()), batch.column("set_id"),
-                 pa.array(sets, pa.binary())], ["found", "set_id", "members"])
-
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(
-        wanted, F.col("id").eqNullSafe(F.col("doc_id"))).select("text", "set_id")
-    sets = stage(texts.mapInArrow(full_sets, "found binary, set_id binary, members binary")
-                 .where("found = set_id").dropDuplicates(["set_id"]).select("set_id", "members"), "full-sets")
+    sets = full_sets(likely.select(F.explode(F.array("a", "b")).alias("set_id")), classes, docs)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             passed = []
             for x, y in zip(batch.column("ma"), batch.column("mb")):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+                x, y = x.values.to_numpy(), y.values.to_numpy()
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 passed.append(100 * both >= percent * (len(x) + len(y) - both))
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], ["a", "b"]).filter(
@@ -162,25 +173,46 @@ def confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int)
 
 
 def pivot_pairs(lists: DataFrame) -> DataFrame:
-    """Every member of a list with the list's smallest member."""
-    pivots = lists.groupBy("value").agg(F.min("set_id").alias("a"))
-    return lists.join(pivots, "value").where("a < set_id").select("a", F.col("set_id").alias("b"))
+    """Every member of a list with the list's most common member."""
+    pivots = lists.groupBy("value").agg(F.max(F.struct("weight", "set_id")).alias("pivot"))
+    pair = F.array_sort(F.array("pivot.set_id", "set_id"))
+    return (lists.join(pivots, "value").where("pivot.set_id <> set_id")
+            .select(pair[0].alias("a"), pair[1].alias("b")))
 
 
-def open_pairs(lists: DataFrame, components: DataFrame) -> DataFrame:
-    """Members of one list that are in different components.
+def open_pairs(lists: DataFrame, components: DataFrame, classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Members of one list that are in different components and may be similar.
 
-    Within a list, members outside its largest component meet all others; a
-    list that is one component gives no pairs.
+    Within a list, members outside its largest component meet the others; a
+    list that is one component gives no pairs. Shingles that no other member of
+    any such list has count as ``own``. A partner of a set with ``n`` shingles
+    has at least ``share * n`` and at most ``(n - own) / share - own`` of them, so
+    only members in matching bands of sizes meet.
     """
-    placed = lists.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    placed = lists.join(components, "set_id", "left").select(
+        "value", "set_id", F.coalesce("component", "set_id").alias("component"))
     counts = placed.groupBy("value", "component").agg(F.count("*").alias("n"))
     mixed = (counts.groupBy("value").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
              .where("parts > 1").select("value", F.col("main.component").alias("main")))
-    members = placed.join(mixed, "value")
-    strays = members.where("component <> main").select(
-        "value", F.col("set_id").alias("x"), F.col("component").alias("cx"))
-    return (strays.join(members, "value").where("cx <> component")
+    members = stage(placed.join(mixed, "value"), "open-members")
+    sets = full_sets(members, classes, docs)
+    alone = (sets.select("set_id", F.explode("members").alias("shingle")).groupBy("shingle")
+             .agg(F.count("*").alias("uses"), F.min("set_id").alias("set_id")).where("uses = 1")
+             .groupBy("set_id").agg(F.count("*").alias("own")))
+    share = percent / 100
+    n, own = F.col("n"), F.col("own")
+    sizes = (sets.select("set_id", F.size("members").alias("n")).join(alone, "set_id", "left")
+             .select("set_id", "n", F.coalesce("own", F.lit(0)).alias("own"))
+             .withColumns({"least": n * share, "most": (n - own) / share - own}).where("least <= most"))
+    band = lambda size: F.floor(F.log(size) * SIZE_BANDS).cast("int")
+    sized = stage(members.join(sizes, "set_id"), "open-sizes")
+    strays = (sized.where("component <> main")
+              .select("value", F.explode(F.sequence(band(F.col("least")), band(F.col("most")))).alias("band"),
+                      F.col("set_id").alias("x"), F.col("component").alias("cx"), F.col("n").alias("nx"),
+                      (n - own).alias("sx")))
+    # The intersection has at most the shingles that are not a member's own.
+    fits = F.least(F.col("sx"), n - own) >= (F.col("nx") + n) * (share / (1 + share)) - 1e-6
+    return (strays.join(sized.withColumn("band", band(n)), ["value", "band"]).where(fits & (F.col("cx") != F.col("component")))
             .select(F.least("x", "set_id").alias("a"), F.greatest("x", "set_id").alias("b")))
 
 
@@ -202,7 +234,7 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     lists = stage(candidate_lists(classes), "lists")
     links = confirm(pivot_pairs(lists), classes, docs, percent)
     components = connected_components(links)
-    more = confirm(open_pairs(lists, components), classes, docs, percent)
+    more = confirm(open_pairs(lists, components, classes, docs, percent), classes, docs, percent)
     components = connected_components(links.unionByName(more))
     placed = classes.join(components, "set_id", "left").select(
         "set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
