@@ -9,9 +9,10 @@
 3. In each list all classes are compared with one pivot, the member whose values
    are the most common. It is the closest to what a group was copied from, so
    this joins large groups in linear time.
-4. Members of a list that are still in different components are compared with
-   one another, as far as their sizes and the shingles that only they have
-   leave the similarity possible.
+4. Lists that still hold several components are joined once more, by the member
+   with the fewest shingles of its own. Members that are then left are compared with
+   one another, as far as their sizes and the shingles that only they have leave
+   the similarity possible.
 5. A pair's similarity is estimated from the sketch of its union, and the pairs
    that may pass are confirmed on their full sets.
 """
@@ -180,39 +181,53 @@ def pivot_pairs(lists: DataFrame) -> DataFrame:
             .select(pair[0].alias("a"), pair[1].alias("b")))
 
 
-def open_pairs(lists: DataFrame, components: DataFrame, classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Members of one list that are in different components and may be similar.
-
-    Within a list, members outside its largest component meet the others; a
-    list that is one component gives no pairs. Shingles that no other member of
-    any such list has count as ``own``. A partner of a set with ``n`` shingles
-    has at least ``share * n`` and at most ``(n - own) / share - own`` of them, so
-    only members in matching bands of sizes meet.
-    """
-    placed = lists.join(components, "set_id", "left").select(
-        "value", "set_id", F.coalesce("component", "set_id").alias("component"))
-    counts = placed.groupBy("value", "component").agg(F.count("*").alias("n"))
-    mixed = (counts.groupBy("value").agg(F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
+def open_members(lists: DataFrame, components: DataFrame) -> DataFrame:
+    """The lists that hold several components, with each member's and the largest ``main`` one."""
+    placed = lists.drop("component").join(components, "set_id", "left").withColumn(
+        "component", F.coalesce("component", "set_id"))
+    counts = placed.groupBy("value", "component").agg(F.count("*").alias("members"))
+    mixed = (counts.groupBy("value").agg(F.max(F.struct("members", "component")).alias("main"), F.count("*").alias("parts"))
              .where("parts > 1").select("value", F.col("main.component").alias("main")))
-    members = stage(placed.join(mixed, "value"), "open-members")
+    return placed.join(mixed, "value")
+
+
+def with_sizes(members: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Adds ``n``, the size of a member's full set, and ``own``, how many of its
+    shingles no other member of any of the lists has."""
     sets = full_sets(members, classes, docs)
     alone = (sets.select("set_id", F.explode("members").alias("shingle")).groupBy("shingle")
              .agg(F.count("*").alias("uses"), F.min("set_id").alias("set_id")).where("uses = 1")
              .groupBy("set_id").agg(F.count("*").alias("own")))
+    sizes = sets.select("set_id", F.size("members").alias("n")).join(alone, "set_id", "left")
+    return members.select("value", "set_id", "component").join(
+        sizes.select("set_id", "n", F.coalesce("own", F.lit(0)).alias("own")), "set_id")
+
+
+def centre_pairs(members: DataFrame) -> DataFrame:
+    """Every member of a list with the one that has the fewest shingles of its own."""
+    centres = members.groupBy("value").agg(F.min(F.struct("own", "set_id", "component")).alias("centre"))
+    pair = F.array_sort(F.array("centre.set_id", "set_id"))
+    return (members.join(centres, "value").where("centre.component <> component")
+            .select(pair[0].alias("a"), pair[1].alias("b")))
+
+
+def open_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Members of one list that are in different components and may be similar.
+
+    Members outside a list's largest component meet the others. A partner of a
+    set has at least ``share * n`` and at most ``(n - own) / share - own`` shingles,
+    so only members in matching bands of sizes meet.
+    """
     share = percent / 100
     n, own = F.col("n"), F.col("own")
-    sizes = (sets.select("set_id", F.size("members").alias("n")).join(alone, "set_id", "left")
-             .select("set_id", "n", F.coalesce("own", F.lit(0)).alias("own"))
-             .withColumns({"least": n * share, "most": (n - own) / share - own}).where("least <= most"))
     band = lambda size: F.floor(F.log(size) * SIZE_BANDS).cast("int")
-    sized = stage(members.join(sizes, "set_id"), "open-sizes")
-    strays = (sized.where("component <> main")
-              .select("value", F.explode(F.sequence(band(F.col("least")), band(F.col("most")))).alias("band"),
-                      F.col("set_id").alias("x"), F.col("component").alias("cx"), F.col("n").alias("nx"),
-                      (n - own).alias("sx")))
-    # The intersection has at most the shingles that are not a member's own.
+    able = members.where((n - own) / share - own >= n * share)
+    strays = (able.where("component <> main")
+              .select("value", F.explode(F.sequence(band(n * share), band((n - own) / share - own))).alias("band"),
+                      F.col("set_id").alias("x"), F.col("component").alias("cx"), n.alias("nx"), (n - own).alias("sx")))
     fits = F.least(F.col("sx"), n - own) >= (F.col("nx") + n) * (share / (1 + share)) - 1e-6
-    return (strays.join(sized.withColumn("band", band(n)), ["value", "band"]).where(fits & (F.col("cx") != F.col("component")))
+    return (strays.join(able.withColumn("band", band(n)), ["value", "band"])
+            .where(fits & (F.col("cx") != F.col("component")))
             .select(F.least("x", "set_id").alias("a"), F.greatest("x", "set_id").alias("b")))
 
 
@@ -234,8 +249,12 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     lists = stage(candidate_lists(classes), "lists")
     links = confirm(pivot_pairs(lists), classes, docs, percent)
     components = connected_components(links)
-    more = confirm(open_pairs(lists, components, classes, docs, percent), classes, docs, percent)
-    components = connected_components(links.unionByName(more))
+    still_open = stage(with_sizes(stage(open_members(lists, components), "open"), classes, docs), "open-sizes")
+    links = links.unionByName(confirm(centre_pairs(still_open), classes, docs, percent))
+    components = connected_components(links)
+    rest = stage(open_members(still_open, components), "open")
+    links = links.unionByName(confirm(open_pairs(rest, percent), classes, docs, percent))
+    components = connected_components(links)
     placed = classes.join(components, "set_id", "left").select(
         "set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
