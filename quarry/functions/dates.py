@@ -7,17 +7,16 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted text layouts for timestamps loaded as strings, most specific first.
-TIMESTAMP_FORMATS = ["yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd"]
+# Accepted text layouts: a date, with or without a time of day.
+TIMESTAMP_LAYOUT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
 
 
-def parse_timestamp(col: Column, formats: list[str] = TIMESTAMP_FORMATS) -> Column:
-    """Wall-clock timestamp from text in one of ``formats``; null when none fits.
+def parse_timestamp(col: Column) -> Column:
+    """Wall-clock timestamp from text in an accepted layout; null for other text.
 
-    Parsed in the session zone (UTC) and cast to ``timestamp_ntz``, so the
-    wall-clock value is kept as written.
+    No time zone takes part, so hours that a zone skips are kept as written.
     """
-    return F.coalesce(*[F.try_to_timestamp(col, F.lit(f)) for f in formats]).cast("timestamp_ntz")
+    return F.when(col.rlike(TIMESTAMP_LAYOUT), col.try_cast("timestamp_ntz"))
 
 
 def completed_years(birth: Column, as_of: dt.date) -> Column:

@@ -25,5 +25,9 @@ def round_to(col: Column, scale: int, precision: int) -> Column:
 
 
 def ratio_percent(part: Column, whole: Column) -> Column:
-    """``100 * part / whole`` as an exact decimal; fails when ``whole`` is 0."""
-    return part.cast("decimal(38,0)") * F.lit(100) / whole.cast("decimal(38,0)")
+    """``100 * part / whole`` of two counts; fails when ``whole`` is 0.
+
+    Eighteen digits leave the quotient sixteen decimal places, so that rounding
+    it later is the only rounding that shows.
+    """
+    return part.cast("decimal(18,0)") * F.lit(100) / whole.cast("decimal(18,0)")

@@ -100,7 +100,7 @@ def retype_users(app_users: DataFrame) -> tuple[DataFrame, DataFrame]:
         "user_id",
         F.col("first_name").substr(1, 100).alias("first_name"),
         F.col("last_name").substr(1, 100).alias("last_name"),
-        F.when(F.col("city_id").rlike("^[+-]?[0-9]{1,9}$"), F.col("city_id").cast("int")).alias("city_id"),
+        F.col("city_id").try_cast("int").alias("city_id"),
         F.col("gender"),
         parse_timestamp(F.col("birth_date")).alias("birth_date"),
         parse_timestamp(F.col("registration_date")).alias("registration_date"),

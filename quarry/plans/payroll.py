@@ -37,9 +37,9 @@ def parse_changes(batches: DataFrame, col: str = "changes") -> DataFrame:
     """Rows of (pos, employee_id, rate_change) from JSON arrays, positions from 1.
 
     ``rate_change`` is read as text and cast, so ``5`` and ``"5"`` both work; a
-    missing or non-integer value fails the job.
+    missing or non-integer value fails the job, and so does broken JSON.
     """
-    elems = batches.select(F.posexplode(F.from_json(F.col(col), CHANGE_ELEMENT)).alias("i", "e"))
+    elems = batches.select(F.posexplode(F.from_json(F.col(col), CHANGE_ELEMENT, {"mode": "FAILFAST"})).alias("i", "e"))
     parsed = elems.select((F.col("i") + 1).alias("pos"), F.col("e.employee_id").alias("employee_id"),
                           F.col("e.rate_change").try_cast("int").alias("rate_change"))
     bad = parsed.where(F.col("rate_change").isNull()).select("pos").limit(5).collect()

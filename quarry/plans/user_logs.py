@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import output_root
+from quarry.sources.store import commit, read_committed
 from quarry.sources.tables import Tables
 
 # Quarterly partitions of the log: label, first day, first day after.
@@ -44,29 +45,28 @@ def quarter_label(log_date: Column, quarters=QUARTERS) -> Column:
 
 
 def write_quarterly(logs: DataFrame, out_dir: str, quarters=QUARTERS) -> None:
-    """Write distinct rows into ``out_dir/quarters/partition=<label>`` and rejects to ``out_dir/quarantine``.
+    """Commit distinct rows as table ``quarters``, partitioned by quarter, and rejects as ``quarantine``.
 
-    Quarter folders are replaced with dynamic partition overwrite, so a rerun
-    rewrites the same rows and never doubles them.
+    Each call is a new version of both tables, so quarters that the logs no
+    longer have are gone from it.
     """
     labelled = distinct_logs(logs).withColumn("partition", quarter_label(F.col("log_date"), quarters))
     # No shuffle by label: a quarter holds a quarter of the rows, so every
     # task writes its own file per quarter instead of one task per quarter.
-    (labelled.where(F.col("partition").isNotNull())
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("partition").parquet(f"{out_dir}/quarters"))
-    labelled.where(F.col("partition").isNull()).drop("partition") \
-        .write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    commit(logs.sparkSession, out_dir, {
+        "quarters": labelled.where(F.col("partition").isNotNull()),
+        "quarantine": labelled.where(F.col("partition").isNull()).drop("partition")},
+        partition_by={"quarters": ["partition"]})
 
 
 def read_quarter(spark: SparkSession, out_dir: str, label: str) -> DataFrame:
     """One quarter's rows; the partition filter prunes every other folder."""
-    return spark.read.parquet(f"{out_dir}/quarters").where(F.col("partition") == label)
+    return read_committed(spark, out_dir, "quarters").where(F.col("partition") == label)
 
 
 def partition_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    kept = spark.read.parquet(f"{out_dir}/quarters").groupBy("partition").agg(F.count(F.lit(1)).alias("rows"))
-    rejected = spark.read.parquet(f"{out_dir}/quarantine").agg(F.count(F.lit(1)).alias("rows")) \
+    kept = read_committed(spark, out_dir, "quarters").groupBy("partition").agg(F.count(F.lit(1)).alias("rows"))
+    rejected = read_committed(spark, out_dir, "quarantine").agg(F.count(F.lit(1)).alias("rows")) \
         .select(F.lit(REJECTED).alias("partition"), "rows")
     return kept.unionByName(rejected)
 

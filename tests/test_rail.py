@@ -5,29 +5,24 @@ import datetime as dt
 from quarry.plans import rail
 
 
-def _stations(spark):
-    return spark.createDataFrame([(i, i * 11111, f"s{i}", "rw") for i in range(1, 6)],
-                                 "id int, station_code int, station_name string, station_rw string")
-
-
-def _routes(spark):
-    d = dt.date(2023, 5, 10)
-    return spark.createDataFrame([(1, 1, 2, d), (2, 1, 3, d), (3, 3, 3, d), (4, 3, 5, d), (5, 2, 5, d)],
-                                 "id int, shipment_id int, station_id int, date_arrival date")
-
-
 def test_cascade_then_restrict(spark):
-    st, rt = _stations(spark), _routes(spark)
+    # Made-up network: a hub that four shipments pass, two ends, and an unused siding.
+    stations = spark.createDataFrame([(70, "hub"), (71, "north end"), (72, "siding"), (73, "south end")],
+                                     "id int, station_name string")
+    day = dt.date(2024, 2, 3)
+    stops = [(shipment, station) for shipment in (901, 902, 903, 904) for station in (70, 71 if shipment % 2 else 73)]
+    routes = spark.createDataFrame([(i, *stop, day) for i, stop in enumerate(stops)],
+                                   "id int, shipment_id int, station_id int, date_arrival date")
+
     def ids(*x):
         return spark.createDataFrame([(i,) for i in x], "id int")
-    st, rt, _ = rail.retire_stations(st, rt, ids(3), "cascade")
-    assert sorted(r.id for r in rt.collect()) == [1, 4, 5]
-    st2, rt2, blockers = rail.retire_stations(st, rt, ids(2), "restrict")
-    assert [r.parent_key for r in blockers.collect()] == [2]
-    assert sorted(r.id for r in st2.collect()) == [1, 2, 4, 5]
-    st3, _, blockers = rail.retire_stations(st2, rt2, ids(1), "restrict")
-    assert blockers.count() == 0
-    assert sorted(r.id for r in st3.collect()) == [2, 4, 5]
+
+    stations, routes, _ = rail.retire_stations(stations, routes, ids(71), "cascade")
+    assert {r.station_id for r in routes.collect()} == {70, 73} and routes.count() == 6
+    same, _, blockers = rail.retire_stations(stations, routes, ids(70), "restrict")
+    assert [r.parent_key for r in blockers.collect()] == [70] and same.count() == 3
+    fewer, _, blockers = rail.retire_stations(stations, routes, ids(72), "restrict")
+    assert blockers.isEmpty() and {r.id for r in fewer.collect()} == {70, 73}
 
 
 def test_rolling_stock_upsert_keeps_ids_and_defaults(spark):
@@ -46,9 +41,9 @@ def test_rolling_stock_upsert_keeps_ids_and_defaults(spark):
         "car_types": spark.createDataFrame([(1, "wagon"), (2, "engine")], "car_type short, car_type_name string"),
         "cars": spark.createDataFrame([(111, None), (222, 2)], "car_number int, car_type_id short"),
         "cars_passports": spark.createDataFrame([(111, None)], "car_number int, date_entry date"),
-        "trains": spark.createDataFrame([("T1", 2, t0, 4, None)], "train_number string, departure_station int, "
+        "trains": spark.createDataFrame([("N-58", 70, t0, 73, None)], "train_number string, departure_station int, "
                                         "departure_date timestamp_ntz, arrival_station int, arrival_date timestamp_ntz"),
-        "cars_in_trains": spark.createDataFrame([("T1", 111, t0, None, 1)], "train_number string, car_number int, "
+        "cars_in_trains": spark.createDataFrame([("N-58", 111, t0, None, 1)], "train_number string, car_number int, "
                                                 "attach_date timestamp_ntz, detach_date timestamp_ntz, shipment_id int"),
     }
     first = rail.load_rolling_stock(empty, batch)
