@@ -141,18 +141,26 @@ def train_quality(docs: DataFrame, labels: DataFrame) -> CoTrained | None:
         for batch in batches:
             if len(batch):
                 views = _features(batch["text"], *(batch[c] for c in METADATA))
-                yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"],
-                                    "content": list(views[0]), "about": list(views[1])})
+                content, about = ([row.astype("<f4").tobytes() for row in view] for view in views)
+                yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"], "content": content, "about": about})
 
+    # Features travel and stay packed: as Python numbers they would take eight times the memory.
     kind = docs.schema["doc_id"].dataType.simpleString()
-    sample = rows.mapInPandas(extract, f"doc_id {kind}, label double, content array<double>, about array<double>").toPandas()
+    sample = pd.DataFrame(
+        [tuple(r) for r in rows.mapInPandas(
+            extract, f"doc_id {kind}, label double, content binary, about binary").toLocalIterator()],
+        columns=["doc_id", "label", "content", "about"])
     sample = sample.sort_values("doc_id", kind="stable").drop_duplicates("doc_id")
     good, other = sample[sample["label"].notna()], sample[sample["label"].isna()]
     if good["label"].nunique() < 2:
         return None
-    stack = lambda rows, c, like: np.stack(list(rows[c])) if len(rows) else np.zeros((0, len(like.iloc[0])))
-    return CoTrained([stack(good, c, good[c]) for c in ("content", "about")], good["label"].to_numpy(float),
-                     [stack(other, c, good[c]) for c in ("content", "about")])
+
+    def unpack(rows: pd.DataFrame, column: str) -> np.ndarray:
+        width = len(good[column].iloc[0]) // 4
+        return np.frombuffer(b"".join(rows[column]), "<f4").reshape(-1, width)
+
+    return CoTrained([unpack(good, c) for c in ("content", "about")], good["label"].to_numpy(float),
+                     [unpack(other, c) for c in ("content", "about")])
 
 
 def quality_scores(docs: DataFrame, model: CoTrained | None) -> Column:
