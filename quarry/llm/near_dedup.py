@@ -36,8 +36,8 @@ SKETCH_SIZE = 32
 # At a similarity of 0.75 two sketches share 24 values on average; fewer than 12
 # has a probability below one in a million.
 LEAST_SHARED = 12
-# Bands of set sizes for each factor of e.
-SIZE_BANDS = 40
+# Bands of set sizes for each factor of e: a set meets those of about three bands.
+SIZE_BANDS = 4
 TO_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\v\f\r", "abcdefghijklmnopqrstuvwxyz     ")
 
 
@@ -211,23 +211,27 @@ def centre_pairs(members: DataFrame) -> DataFrame:
             .select(pair[0].alias("a"), pair[1].alias("b")))
 
 
-def open_pairs(members: DataFrame, percent: int) -> DataFrame:
+def open_pairs(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Members of one list that are in different components and may be similar.
 
     Members outside a list's largest component meet the others. A partner of a
     set has at least ``share * n`` and at most ``(n - own) / share - own`` shingles,
-    so only members in matching bands of sizes meet.
+    so only members in matching bands of sizes meet. Sizes and shortened sketches
+    are compared inside the join, so that pairs without a chance are never stored.
     """
     share = percent / 100
     n, own = F.col("n"), F.col("own")
     band = lambda size: F.floor(F.log(size) * SIZE_BANDS).cast("int")
-    able = members.where((n - own) / share - own >= n * share)
+    short = classes.select("set_id", F.transform("retained", lambda v: (v % (2**31 - 1)).cast("int")).alias("short"))
+    able = members.where((n - own) / share - own >= n * share).join(short, "set_id")
     strays = (able.where("component <> main")
               .select("value", F.explode(F.sequence(band(n * share), band((n - own) / share - own))).alias("band"),
-                      F.col("set_id").alias("x"), F.col("component").alias("cx"), n.alias("nx"), (n - own).alias("sx")))
+                      F.col("set_id").alias("x"), F.col("component").alias("cx"), n.alias("nx"),
+                      (n - own).alias("sx"), F.col("short").alias("vx")))
     fits = F.least(F.col("sx"), n - own) >= (F.col("nx") + n) * (share / (1 + share)) - 1e-6
+    least = F.least(F.lit(LEAST_SHARED), F.ceil(F.greatest(F.size("vx"), F.size("short")) * 0.5))
     return (strays.join(able.withColumn("band", band(n)), ["value", "band"])
-            .where(fits & (F.col("cx") != F.col("component")))
+            .where((F.col("cx") != F.col("component")) & fits & (F.size(F.array_intersect("vx", "short")) >= least))
             .select(F.least("x", "set_id").alias("a"), F.greatest("x", "set_id").alias("b")))
 
 
@@ -238,7 +242,7 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     linked when their sets' intersection is at least ``percent`` of the union.
     Returns one row for each input row: ``doc_id``, ``n_shingles``,
     ``component_id`` (the smallest ``doc_id`` that links reach, itself
-    included) and ``kept`(whether that is the row's own id)``. Null, empty and
+    included) and ``kept`` (whether that is the row's own id)``. Null, empty and
     blank texts have no shingles and stay alone. A null id is never the
     smallest, so a null id alone has a null component and is kept.
     """
@@ -253,7 +257,7 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     links = links.unionByName(confirm(centre_pairs(still_open), classes, docs, percent))
     components = connected_components(links)
     rest = stage(open_members(still_open, components), "open")
-    links = links.unionByName(confirm(open_pairs(rest, percent), classes, docs, percent))
+    links = links.unionByName(confirm(open_pairs(rest, classes, percent), classes, docs, percent))
     components = connected_components(links)
     placed = classes.join(components, "set_id", "left").select(
         "set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
