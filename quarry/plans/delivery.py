@@ -24,7 +24,7 @@ from quarry.operators.quality import ConstraintViolation
 from quarry.operators.relational import latest_by
 from quarry.plans.sqltext import exact_mean_sql
 from quarry.session import checkpoint_dir, output_root
-from quarry.sources.store import commit, read_committed
+from quarry.sources.store import commit, read_appended, read_committed
 from quarry.sources.tables import Tables
 
 # Status ids of an order and their names.
@@ -429,6 +429,18 @@ def payment_rows(requests: DataFrame, last_payment_id: int, as_of: dt.datetime):
     return payments, statuses
 
 
+def add_payments_run(spark: SparkSession, requests: DataFrame, as_of: dt.datetime, out_root: str) -> DataFrame:
+    """Append the payments and paid statuses of ``requests`` in one commit; return these payments.
+
+    Ids follow the largest one of all payments committed before.
+    """
+    earlier = read_appended(spark, out_root, "payments")
+    last = 0 if earlier is None else earlier.agg(F.max("payment_id")).first()[0] or 0
+    payments, statuses = payment_rows(requests, last, as_of)
+    version = commit(spark, out_root, {"payments": payments, "order_statuses_appended": statuses})
+    return read_committed(spark, out_root, "payments", version)
+
+
 def payment_range(payments: DataFrame, orders: DataFrame, city: int) -> DataFrame:
     """Largest and smallest payment for orders of ``city``."""
     city_orders = distinct_orders(orders).where(F.col("city_id") == city).select("order_id")

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from quarry.operators.maintenance import capture_changes, upsert
 from quarry.operators.quality import ConstraintViolation
 from quarry.session import output_root
-from quarry.sources.store import append_batch, commit, read_batches, read_committed
+from quarry.sources.store import append_batch, commit, read_appended, read_batches, read_committed
 from quarry.sources.tables import Tables
 
 RATE_FLOOR = 500
@@ -80,14 +80,21 @@ def apply_rate_changes(employees: DataFrame, changes: DataFrame) -> DataFrame:
                      .select("id", "name", F.coalesce("new_rate", "rate").alias("rate")))
 
 
-def rate_history(employees: DataFrame, changes: DataFrame, as_of: dt.date) -> DataFrame:
-    """Seed rows (seq 0 at the seed date) plus one row per step that changes a rate."""
-    seed = employees.select(F.col("id").alias("employee_id"), F.lit(0).alias("seq"), "rate",
+def rate_history(employees: DataFrame, changes: DataFrame, as_of: dt.date,
+                 earlier: DataFrame | None = None) -> DataFrame:
+    """Seed rows (seq 0 at the seed date) plus one row per step that changes a rate.
+
+    Employees with ``earlier`` history get no seed row, and their ``seq`` goes on from there.
+    """
+    last = (employees.select(F.col("id").alias("employee_id"), F.lit(None).cast("int").alias("last")) if earlier is None
+            else earlier.groupBy("employee_id").agg(F.max("seq").alias("last")))
+    new = employees.join(last.where("last is not null"), F.col("id") == F.col("employee_id"), "left_anti")
+    seed = new.select(F.col("id").alias("employee_id"), F.lit(0).alias("seq"), "rate",
                             F.lit(HISTORY_SEED_DATE).alias("from_date"))
     moved = rate_steps(employees, changes).select(
         "employee_id", F.filter("steps", lambda s: s["rate"] != s["before"]).alias("moved"))
-    rows = moved.select("employee_id", F.posexplode("moved").alias("i", "s")).select(
-        "employee_id", (F.col("i") + 1).alias("seq"), F.col("s.rate").alias("rate"),
+    rows = moved.join(last, "employee_id", "left").select("employee_id", "last", F.posexplode("moved").alias("i", "s")).select(
+        "employee_id", (F.coalesce("last", F.lit(0)) + F.col("i") + 1).alias("seq"), F.col("s.rate").alias("rate"),
         F.lit(as_of).alias("from_date"))
     return seed.unionByName(rows).select("employee_id", F.col("seq").cast("int"), "rate", "from_date")
 
@@ -234,15 +241,21 @@ def apply_rate_changes_run(spark: SparkSession, employees: DataFrame, changes: D
                            as_of: dt.date, out_root: str) -> DataFrame:
     """Write the new employees and append one history row per changing step."""
     new = apply_rate_changes(employees, changes)
-    hist = rate_history(employees, changes, as_of).where(F.col("seq") > 0)
+    hist = rate_history(employees, changes, as_of, read_appended(spark, out_root, "rate_history_steps")).where("seq > 0")
     commit(spark, out_root, {"employees": new, "rate_history_steps": hist})
     return read_committed(spark, out_root, "employees")
 
 
 def rate_history_run(spark: SparkSession, employees: DataFrame, changes: DataFrame, as_of: dt.date,
                      out_root: str, batch_id: str) -> DataFrame:
-    """Append this batch's history rows under ``batch_id``; return the whole history."""
-    append_batch(f"{out_root}/rate_history", batch_id, rate_history(employees, changes, as_of))
+    """Append this batch's history rows under ``batch_id``; return the whole history.
+
+    A rerun of the latest batch replaces its own rows.
+    """
+    earlier = read_batches(spark, f"{out_root}/rate_history")
+    if earlier is not None:
+        earlier = earlier.where(F.col("batch_id") != batch_id)
+    append_batch(f"{out_root}/rate_history", batch_id, rate_history(employees, changes, as_of, earlier))
     return read_batches(spark, f"{out_root}/rate_history").drop("batch_id")
 
 

@@ -8,6 +8,8 @@ of a table as a DataFrame and write it here:
   version folder ``root/v=<n>/<name>`` and writes the commit marker
   ``root/v=<n>/_commit`` last. Readers only see versions with a marker, so a
   change that touches two tables lands in both or in neither.
+* A table that only grows is committed as the rows each version adds;
+  ``read_appended(root, name)`` gives those of all committed versions.
 * ``append_batch(path, batch_id, df)`` adds rows under
   ``path/batch_id=<id>`` with dynamic partition overwrite, so rerunning the
   same batch rewrites its own rows and never doubles them.
@@ -23,12 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
-def _committed_versions(spark: SparkSession, root: str) -> list[int]:
+def _committed_versions(spark: SparkSession, root: str, table: str | None = None) -> list[int]:
+    """Committed versions in order, or only those that wrote ``table``."""
     try:
-        marks = spark.read.schema("version long").json(f"{root}/v=*/_commit")
-        return [r.version for r in marks.select("version").distinct().collect()]
+        marks = spark.read.schema("version long, tables array<string>").json(f"{root}/v=*/_commit")
     except AnalysisException:
         return []
+    if table:
+        marks = marks.where(F.array_contains("tables", table))
+    return sorted(r.version for r in marks.select("version").distinct().collect())
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
@@ -46,7 +51,8 @@ def commit(spark: SparkSession, root: str, tables: dict[str, DataFrame],
         if partition_by and name in partition_by:
             writer = writer.partitionBy(*partition_by[name])
         writer.parquet(f"{base}/{name}")
-    spark.range(1).select(F.lit(version).cast("long").alias("version")) \
+    spark.range(1).select(F.lit(version).cast("long").alias("version"),
+                          F.array(*map(F.lit, tables)).alias("tables")) \
         .coalesce(1).write.mode("overwrite").json(f"{base}/_commit")
     return version
 
@@ -61,6 +67,12 @@ def read_committed(spark: SparkSession, root: str, name: str,
     return spark.read.parquet(f"{root}/v={version}/{name}")
 
 
+def read_appended(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The rows that all committed versions added to table ``name``, or None if no version has it."""
+    versions = _committed_versions(spark, root, name)
+    return spark.read.parquet(*(f"{root}/v={v}/{name}" for v in versions)) if versions else None
+
+
 def append_batch(path: str, batch_id: str, df: DataFrame) -> None:
     """Idempotently append ``df`` as batch ``batch_id`` of the table at ``path``."""
     (df.withColumn("batch_id", F.lit(batch_id))
