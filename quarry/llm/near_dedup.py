@@ -10,9 +10,9 @@
    are the most common. It is the closest to what a group was copied from, so
    this joins large groups in linear time.
 4. Lists that still hold several components are joined once more, by the member
-   with the fewest shingles of its own. Members that are then left are compared with
-   one another, as far as their sizes and the shingles that only they have leave
-   the similarity possible.
+   with the fewest shingles of its own. Members that are then left meet where they
+   share one of their rarest shingles, now of the full sets: a common passage that
+   is only a part of them doesn't bring them together.
 5. A pair's similarity is estimated from the sketch of its union, and the pairs
    that may pass are confirmed on their full sets.
 """
@@ -34,10 +34,8 @@ from quarry.llm.staging import read_table, stage
 SHINGLE_WORDS = 5
 SKETCH_SIZE = 32
 # At a similarity of 0.75 two sketches share 24 values on average; fewer than 12
-# has a probability below one in a million.
+# has a probability of about one in a million.
 LEAST_SHARED = 12
-# Bands of set sizes for each factor of e: a set meets those of about three bands.
-SIZE_BANDS = 4
 TO_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\v\f\r", "abcdefghijklmnopqrstuvwxyz     ")
 
 
@@ -139,11 +137,14 @@ def full_sets(ids: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
                  .where("found = set_id").dropDuplicates(["set_id"]).select("set_id", "members"), "full-sets")
 
 
-def may_be_similar(a: Column, b: Column) -> Column:
-    """Whether the sketch of the union of two sets holds enough common values."""
+def may_be_similar(a: Column, b: Column, percent: int) -> Column:
+    """Whether the sketch of the union of two sets holds enough common values.
+
+    A union below the sketch's size is whole, which makes the answer exact.
+    """
     union = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH_SIZE)
     both = F.size(F.array_intersect(F.array_intersect(a, b), union))
-    return both >= F.least(F.lit(LEAST_SHARED), F.ceil(F.size(union) * 0.5))
+    return F.when(F.size(union) < SKETCH_SIZE, both * 100 >= F.size(union) * percent).otherwise(both >= LEAST_SHARED)
 
 
 def confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -154,7 +155,7 @@ def confirm(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int)
     likely = stage(
         pairs.distinct().join(left, "a").join(right, "b")
         .where(F.least("na", "nb") * 100 >= F.greatest("na", "nb") * percent)
-        .where(may_be_similar(F.col("ra"), F.col("rb"))).select("a", "b"), "likely-pairs")
+        .where(may_be_similar(F.col("ra"), F.col("rb"), percent)).select("a", "b"), "likely-pairs")
     sets = full_sets(likely.select(F.explode(F.array("a", "b")).alias("set_id")), classes, docs)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,16 +192,32 @@ def open_members(lists: DataFrame, components: DataFrame) -> DataFrame:
     return placed.join(mixed, "value")
 
 
-def with_sizes(members: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
-    """Adds ``n``, the size of a member's full set, and ``own``, how many of its
-    shingles no other member of any of the lists has."""
-    sets = full_sets(members, classes, docs)
+def with_own(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Adds ``own``, how many of a member's shingles no other member of any list has."""
     alone = (sets.select("set_id", F.explode("members").alias("shingle")).groupBy("shingle")
              .agg(F.count("*").alias("uses"), F.min("set_id").alias("set_id")).where("uses = 1")
              .groupBy("set_id").agg(F.count("*").alias("own")))
-    sizes = sets.select("set_id", F.size("members").alias("n")).join(alone, "set_id", "left")
-    return members.select("value", "set_id", "component").join(
-        sizes.select("set_id", "n", F.coalesce("own", F.lit(0)).alias("own")), "set_id")
+    return members.select("value", "set_id", "component").join(alone, "set_id", "left").withColumn(
+        "own", F.coalesce("own", F.lit(0)))
+
+
+def rare_lists(sets: DataFrame, percent: int) -> DataFrame:
+    """Inverted lists (``value``, ``set_id``, size ``n``, ``early``) of the rarest shingles of full sets.
+
+    Similar sets share at least ``percent`` of either one's shingles. In one common
+    order, rare ones first, they share one of those that remain and one more. The
+    smaller set shares even more of its own, so there the value is an ``early`` one.
+    """
+    each = sets.select("set_id", F.size("members").alias("n"), F.explode("members").alias("value"))
+    shared = each.groupBy("value").agg(F.count("*").alias("uses")).where("uses > 1")
+    common = each.join(shared, "value").groupBy("set_id", "n").agg(
+        F.sort_array(F.collect_list(F.struct("uses", "value"))).alias("common"))
+    alone = F.col("n") - F.size("common")
+    prefix = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - alone
+    early = F.col("at") + F.col("alone") <= F.col("n") - F.ceil(F.col("n") * (2 * percent) / (100 + percent))
+    rarest = F.slice("common", 1, F.greatest(F.lit(0), prefix.cast("int")))
+    return (common.select("set_id", "n", alone.alias("alone"), F.posexplode(rarest).alias("at", "c"))
+            .select("c.value", "set_id", "n", early.alias("early")))
 
 
 def centre_pairs(members: DataFrame) -> DataFrame:
@@ -211,27 +228,17 @@ def centre_pairs(members: DataFrame) -> DataFrame:
             .select(pair[0].alias("a"), pair[1].alias("b")))
 
 
-def open_pairs(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Members of one list that are in different components and may be similar.
+def open_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Members of one list that are in different components, if their sizes are close enough.
 
-    Members outside a list's largest component meet the others. A partner of a
-    set has at least ``share * n`` and at most ``(n - own) / share - own`` shingles,
-    so only members in matching bands of sizes meet. Sizes and shortened sketches
-    are compared inside the join, so that pairs without a chance are never stored.
+    Members outside a list's largest component meet the others.
     """
-    share = percent / 100
-    n, own = F.col("n"), F.col("own")
-    band = lambda size: F.floor(F.log(size) * SIZE_BANDS).cast("int")
-    short = classes.select("set_id", F.transform("retained", lambda v: (v % (2**31 - 1)).cast("int")).alias("short"))
-    able = members.where((n - own) / share - own >= n * share).join(short, "set_id")
-    strays = (able.where("component <> main")
-              .select("value", F.explode(F.sequence(band(n * share), band((n - own) / share - own))).alias("band"),
-                      F.col("set_id").alias("x"), F.col("component").alias("cx"), n.alias("nx"),
-                      (n - own).alias("sx"), F.col("short").alias("vx")))
-    fits = F.least(F.col("sx"), n - own) >= (F.col("nx") + n) * (share / (1 + share)) - 1e-6
-    least = F.least(F.lit(LEAST_SHARED), F.ceil(F.greatest(F.size("vx"), F.size("short")) * 0.5))
-    return (strays.join(able.withColumn("band", band(n)), ["value", "band"])
-            .where((F.col("cx") != F.col("component")) & fits & (F.size(F.array_intersect("vx", "short")) >= least))
+    strays = members.where("component <> main").select(
+        "value", F.col("set_id").alias("x"), F.col("component").alias("cx"), F.col("n").alias("nx"),
+        F.col("early").alias("ex"))
+    return (strays.join(members, "value")
+            .where(F.when(F.col("nx") <= F.col("n"), F.col("ex")).otherwise(F.col("early")))
+            .where((F.col("cx") != F.col("component")) & (F.least("nx", "n") * 100 >= F.greatest("nx", "n") * percent))
             .select(F.least("x", "set_id").alias("a"), F.greatest("x", "set_id").alias("b")))
 
 
@@ -253,11 +260,12 @@ def near_copies(docs: DataFrame, percent: int = 75) -> DataFrame:
     lists = stage(candidate_lists(classes), "lists")
     links = confirm(pivot_pairs(lists), classes, docs, percent)
     components = connected_components(links)
-    still_open = stage(with_sizes(stage(open_members(lists, components), "open"), classes, docs), "open-sizes")
-    links = links.unionByName(confirm(centre_pairs(still_open), classes, docs, percent))
+    still_open = stage(open_members(lists, components), "open")
+    sets = full_sets(still_open, classes, docs)
+    links = links.unionByName(confirm(centre_pairs(stage(with_own(still_open, sets), "open-own")), classes, docs, percent))
     components = connected_components(links)
-    rest = stage(open_members(still_open, components), "open")
-    links = links.unionByName(confirm(open_pairs(rest, classes, percent), classes, docs, percent))
+    rest = stage(open_members(rare_lists(sets, percent), components), "open-rare")
+    links = links.unionByName(confirm(open_pairs(rest, percent), classes, docs, percent))
     components = connected_components(links)
     placed = classes.join(components, "set_id", "left").select(
         "set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
