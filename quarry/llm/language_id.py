@@ -180,7 +180,7 @@ def train_on(labelled: DataFrame) -> ByteNetwork | None:
     """A network for the languages of ``labelled`` (``text``, ``lang``), or None if empty.
 
     Documents are chosen by their text's hash, about ``MAX_TRAINING_DOCS`` of
-    them; evenly spaced windows of each reach the driver.
+    them; evenly spaced windows of each reach the driver, copies once.
     """
     known = labelled.where("text is not null and lang is not null").select("text", "lang")
     share = MAX_TRAINING_DOCS / max(1, labelled.where("lang is not null").count())
@@ -196,7 +196,7 @@ def train_on(labelled: DataFrame) -> ByteNetwork | None:
                     data.append(rows[k].tobytes())
             yield pa.RecordBatch.from_pydict({"lang": pa.array(langs, pa.string()), "data": pa.array(data, pa.binary())})
 
-    windows = sorted((r.lang, bytes(r.data)) for r in chosen.mapInArrow(cut, "lang string, data binary").collect())
+    windows = sorted((r.lang, bytes(r.data)) for r in chosen.mapInArrow(cut, "lang string, data binary").distinct().collect())
     if not windows:
         return None
     languages = sorted({lang for lang, _ in windows})
