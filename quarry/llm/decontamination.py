@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from quarry.llm.near_dedup import TO_LOWER
+from quarry.llm.near_dedup import words_of
 from quarry.llm.staging import read_table
 
 # Words that count (1) and words that may differ (0). The first survives one
@@ -32,11 +32,6 @@ BLOCK_WORDS = 500_000
 TABLE_BITS = 22
 
 
-def words_of(text: str | None) -> list[str]:
-    """Lower-cased (A-Z) words between ASCII white space."""
-    return [w for w in (text or "").translate(TO_LOWER).split(" ") if w]
-
-
 def seed_hashes(values: np.ndarray, mask: str) -> np.ndarray:
     """One hash for every place where the mask fits."""
     count = max(0, len(values) - len(mask) + 1)
@@ -59,7 +54,7 @@ class SeedIndex:
                 continue
             for word in words:
                 if word not in self.word_value:
-                    self.word_value[word] = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass")) | 1
+                    self.word_value[word] = xxhash.xxh3_64_intdigest(word) | 1
             values = np.array([self.word_value[w] for w in words], np.uint64)
             for mask in MASKS:
                 found = seed_hashes(values, mask)

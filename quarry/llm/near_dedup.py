@@ -19,7 +19,6 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,22 +35,14 @@ SKETCH_SIZE = 32
 # At a similarity of 0.75 two sketches share 24 values on average; fewer than 12
 # has a probability of about one in a million.
 LEAST_SHARED = 12
-TO_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\v\f\r", "abcdefghijklmnopqrstuvwxyz     ")
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered until ``limit`` words are known."""
+def words_of(text: str | None) -> list[bytes]:
+    """Lower-cased (A-Z) words between ASCII white space, in UTF-8.
 
-    limit = 1_000_000
-
-    def __missing__(self, word: str) -> int:
-        self[word] = value = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
-        return value
-
-
-@functools.lru_cache(maxsize=1)
-def word_hashes() -> WordHashes:
-    return WordHashes()
+    Methods of bytes know ASCII alone, so other letters and spaces stay.
+    """
+    return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -67,18 +58,17 @@ def shingles(text: str | None, size: int = SHINGLE_WORDS) -> np.ndarray:
     A text with fewer than ``size`` words has one shingle, all its words; a
     text without words has none.
     """
-    known = word_hashes()
-    words = [w for w in (text or "").translate(TO_LOWER).split(" ") if w]
-    values = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-    if len(known) > known.limit:
-        known.clear()
+    words = words_of(text)
+    values = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     if not len(values):
         return values
     span = min(size, len(values))
     rolled = np.full(len(values) - span + 1, len(values) if span < size else size, np.uint64)
     for k in range(span):
-        rolled = rolled * np.uint64(0x9E3779B97F4A7C15) + values[k:len(values) - span + 1 + k]
-    return np.unique(mix(rolled))
+        rolled *= np.uint64(0x9E3779B97F4A7C15)
+        rolled += values[k:len(values) - span + 1 + k]
+    rolled = np.sort(mix(rolled))
+    return rolled[np.append(True, rolled[1:] != rolled[:-1])]
 
 
 def sketch(docs: DataFrame) -> DataFrame:
