@@ -99,9 +99,16 @@ class TextEncoder:
         found = list(map(known.get, words))
         if None in found:
             new = list(set(compress(words, [f is None for f in found])))
-            for word, code in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                pairs = np.array(code.offsets, "<i4").reshape(-1, 2)
-                known[word] = pairs[:, 0].tobytes(), pairs[:, 1].tobytes()
+            # One call for all new words; a word's tokens begin before the next word does.
+            code = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
+            pairs = np.array(code.offsets, "<i4").reshape(-1, 2)
+            begins = np.cumsum([0] + [len(word) + 1 for word in new]).astype("<i4")
+            cuts = np.searchsorted(pairs[:, 0], begins)
+            pairs -= np.repeat(begins[:-1], np.diff(cuts))[:, None]
+            firsts, lasts = pairs[:, 0].tobytes(), pairs[:, 1].tobytes()
+            cuts = (cuts * 4).tolist()
+            for word, start, end in zip(new, cuts, cuts[1:]):
+                known[word] = firsts[start:end], lasts[start:end]
             found = list(map(known.__getitem__, words))
         first = np.frombuffer(b"".join([f[0] for f in found]), "<i4").astype(np.int64)
         last = np.frombuffer(b"".join([f[1] for f in found]), "<i4").astype(np.int64)
