@@ -3,8 +3,8 @@
 A seed is a fixed mask over consecutive words; words under its gaps are
 ignored, so a hit survives replaced words. Seeds of the benchmark are hashed
 once and looked up at every word of every document. Around a hit, document and
-item are compared word by word, and the stretch with the best balance of equal
-and replaced words decides.
+item are compared word by word, and of the stretches with few enough replaced
+words the one with most equal words decides.
 """
 
 from __future__ import annotations
@@ -22,9 +22,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from quarry.llm.near_dedup import words_of
 from quarry.llm.staging import read_table
 
-# Words that count (1) and words that may differ (0). The first survives one
-# replaced word in every four, the others irregular replacements.
-MASKS = ("111011", "1101011", "11001000111")
+# Words that count (1) and words that may differ (0). However a quarter of eight
+# or more words is replaced, one of these masks still fits.
+MASKS = ("10111", "111001", "1001011")
 LEAST_WORDS = 8
 MATCHED_WORDS = 12
 SIMILARITY = 0.75
@@ -87,13 +87,16 @@ class SeedIndex:
 
 
 def best_stretch(equal: np.ndarray) -> tuple[int, int]:
-    """The stretch whose equal words most outweigh its replaced ones, a
-    replaced word counting as much as ``SIMILARITY`` allows."""
+    """The stretch with most equal words among those where their share is at
+    least ``SIMILARITY``; it begins and ends with an equal word."""
     weight = np.where(equal, 1.0, -SIMILARITY / (1 - SIMILARITY))
     total = np.concatenate([[0.0], np.cumsum(weight)])
-    gain = total - np.minimum.accumulate(total)
-    end = int(np.argmax(gain))
-    return int(np.argmin(total[:end + 1])), end
+    # For every end the earliest begin from which the weights don't sum below zero.
+    begins = np.searchsorted(-np.minimum.accumulate(total), -total)
+    count = np.concatenate([[0], np.cumsum(equal)])
+    end = int(np.argmax(count - count[begins]))
+    begin = int(begins[end])
+    return begin + int(np.argmax(equal[begin:])), end
 
 
 def find_in_batch(index: SeedIndex, texts: list[str | None]) -> Iterator[tuple[int, int, int, int, int]]:
@@ -129,8 +132,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``text``; other columns are ignored. A passage counts from 12 equal words
     on (three quarters of the item if that is less) with at least 75 % of its
     words equal. Items under eight words say too little and match nothing, as
-    do null and empty texts. Returns the longest passage for each document row
-    and item: ``doc_id``, ``item_id``, ``first_word``, ``n_words``, ``n_equal``.
+    do null and empty texts. Returns the passage with most equal words for each
+    document row and item: ``doc_id``, ``item_id``, ``first_word``, ``n_words``, ``n_equal``.
 
     The benchmark reaches the tasks in blocks of about ``BLOCK_WORDS`` words,
     one pass over the documents each, so its size is not limited by memory.
