@@ -5,8 +5,9 @@ forwards and backwards. Every byte gets language probabilities from both, and a
 document's are their mean. Texts are read whole, as windows of ``WINDOW`` bytes
 side by side, which keeps the arithmetic in a few large numpy operations.
 
-The network is trained on the driver by backpropagation through time, on at most
-about ``MAX_TRAINING_DOCS`` documents with ``WINDOWS_PER_DOC`` windows each.
+The network is trained on the driver by backpropagation through time, on about
+``MAX_TRAINING_DOCS`` documents with ``WINDOWS_PER_DOC`` windows each, and more
+where a language would have fewer than ``DOCS_PER_LANGUAGE`` of its own.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from quarry.llm.staging import read_table
 WINDOW = 64
 UNITS = 8
 MAX_TRAINING_DOCS = 4000
+DOCS_PER_LANGUAGE = 1000
+HASH_RANGE = 1 << 40
 WINDOWS_PER_DOC = 8
 TRAINING_STEPS = 400
 BATCH = 256
@@ -179,12 +182,20 @@ def _lanes(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def train_on(labelled: DataFrame) -> ByteNetwork | None:
     """A network for the languages of ``labelled`` (``text``, ``lang``), or None if empty.
 
-    Documents are chosen by their text's hash, about ``MAX_TRAINING_DOCS`` of
-    them; evenly spaced windows of each reach the driver, copies once.
+    Documents are chosen by their text's hash: about ``MAX_TRAINING_DOCS`` of all,
+    and of every language about ``DOCS_PER_LANGUAGE`` or all it has, so that rare
+    languages are learnt from tables of any size. Evenly spaced windows of each
+    reach the driver, copies once.
     """
     known = labelled.where("text is not null and lang is not null").select("text", "lang")
-    share = MAX_TRAINING_DOCS / max(1, labelled.where("lang is not null").count())
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < F.lit(int(min(1.0, share) * 1_000_003)))
+    texts = F.least(F.count("*"), F.approx_count_distinct("text")).alias("texts")
+    sizes = known.groupBy("lang").agg(texts).collect()
+    share = MAX_TRAINING_DOCS / max(1, sum(r.texts for r in sizes))
+    limits = labelled.sparkSession.createDataFrame(
+        [(r.lang, int(min(1.0, max(share, DOCS_PER_LANGUAGE / r.texts)) * HASH_RANGE)) for r in sizes],
+        "lang string, hashes long")
+    chosen = (known.join(F.broadcast(limits), "lang")
+              .where(F.pmod(F.xxhash64("text"), F.lit(HASH_RANGE)) < F.col("hashes")).select("text", "lang"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
