@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 from itertools import compress
+from unicodedata import is_normalized
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -30,6 +31,7 @@ class TextEncoder:
         self.by_word = plain("one two\n\nthree , x") == [
             i for w in ("one", "two", "three", ",", "x") for i in plain(w)]
         self.folds_case = plain("ÀB Cd") == plain("àb cd")
+        self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         self.word_end = np.zeros(size, bool)
         if suffix:
@@ -44,9 +46,23 @@ class TextEncoder:
     def _pack(self, ids) -> bytes:
         return np.array(ids, self.dtype).tobytes()
 
+    def _folded(self, text: str) -> str:
+        """The text in lower case, or as it is where that could change its ids.
+
+        The tokenizer looks for special tokens and composes letters with their
+        accents before it folds case.
+        """
+        lower = text.lower()
+        if any(token in lower for token in self.special):
+            return text
+        if text.isascii():
+            return lower
+        same = "Σ" not in text and "İ" not in text and is_normalized("NFC", text) and is_normalized("NFC", lower)
+        return lower if same else text
+
     def _words(self, text: str) -> list[str]:
-        if self.folds_case and "Σ" not in text and "İ" not in text:
-            text = text.lower()
+        if self.folds_case:
+            text = self._folded(text)
         return text.replace("\n", " ").split(" ")
 
     def encode(self, text: str) -> bytes:
