@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.decontamination import find_passages
@@ -21,6 +21,11 @@ from quarry.llm.staging import read_table, stage
 from quarry.llm.token_files import encode_round_trip
 
 
+def document_key() -> Column:
+    """Tells documents apart whose ids are equal or missing; ordered by id, missing ones last."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.md5("text").alias("digest"))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality classifier rejects."""
     model = train_quality(docs, read_table(spark, sf_dir, "labels"))
@@ -28,16 +33,19 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies, and one of repeated rows.
+    """Keeps one document of each group of near copies.
 
-    Rows without an id can't be told apart by it and stay.
+    Rows with the same id and text are one document. Rows that have neither an
+    id nor words can't be told apart and stay.
     """
-    groups = stage(near_copies(docs), "near-copies")
-    kept = groups.where("kept and doc_id is not null").groupBy("doc_id").agg(F.count("*").alias("rows"))
-    repeated = kept.where("rows > 1").select("doc_id")
-    others = groups.where("not kept").select("doc_id").unionByName(repeated)
-    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates().select(docs.columns)
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns).unionByName(once)
+    groups = stage(near_copies(docs.select(document_key().alias("doc_id"), "text")), "near-copies")
+    kept = groups.where("kept and (n_shingles > 0 or not doc_id.no_id)").groupBy("doc_id").agg(F.count("*").alias("rows"))
+    repeated = kept.where("rows > 1").select(F.col("doc_id").alias("other_key"))
+    others = groups.where("not kept").select(F.col("doc_id").alias("other_key")).unionByName(repeated)
+    same = document_key() == F.col("other_key")
+    once = (docs.join(repeated, same, "left_semi").withColumn("other_key", document_key())
+            .dropDuplicates(["other_key"]).select(docs.columns))
+    return docs.join(others, same, "left_anti").select(docs.columns).unionByName(once)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
