@@ -50,8 +50,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that hold a passage of the benchmark."""
-    found = stage(find_passages(docs, read_table(spark, sf_dir, "benchmark")), "passages")
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.select(document_key().alias("doc_id"), "text")
+    found = stage(find_passages(keyed, read_table(spark, sf_dir, "benchmark")), "passages")
+    return docs.join(found.select(F.col("doc_id").alias("other_key")), document_key() == F.col("other_key"), "left_anti")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
