@@ -46,7 +46,7 @@ def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
 
 def sampled_places(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """For every window the place in it with the smallest hash (the first of equal ones), and that hash."""
-    size = length // 4
+    size = length // 6
     span = length - size + 1
     hashes = gram_hashes(data, size)
     keys = (hashes >> PLACE_BITS << PLACE_BITS) | np.arange(len(hashes), dtype=np.uint64)
@@ -193,16 +193,18 @@ def repeated_ranges(rows: DataFrame, length: int = LENGTH, group_suffixes: int =
             out = []
             for row, text, places in zip(*(block.column(c).to_pylist() for c in ("row", "text", "places"))):
                 out += [(p["name"], p["uses"], row, p["place"], text[p["first"]:p["place"]],
-                         text[p["place"]:p["last"] + length]) for p in places]
-            yield pa.RecordBatch.from_arrays([pa.array(v) for v in zip(*out)],
-                                             ["name", "uses", "row", "place", "left", "right"])
+                         text[p["place"]:p["last"] + length]) for p in places or []]
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(v) for v in zip(*out)],
+                                                 ["name", "uses", "row", "place", "left", "right"])
 
-    sampled = stage(sample_suffixes(rows, length), "sampled-suffixes")
+    sampled = stage(sample_suffixes(rows, length), "sampled-suffixes", "zstd")
     # Stored, so that the join has a plain shuffle that is split where one name is frequent.
     names = stage(sampled.groupBy("name").agg(F.count("*").alias("uses")).where("uses > 1"), "repeated-names")
     places = sampled.join(names, "name").groupBy("row").agg(
         F.collect_list(F.struct("name", "uses", "place", "first", "last")).alias("places"))
-    suffixes = rows.join(places, "row").select("row", "text", "places").mapInArrow(
+    # The texts are shuffled once: this join and that of the found ranges read the same exchange.
+    suffixes = rows.join(places, "row", "left").mapInArrow(
         cut, "name long, uses long, row long, place long, left binary, right binary")
     if names.where(F.col("uses") > group_suffixes).isEmpty():
         frequent = None
@@ -230,7 +232,7 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, group_suffixes: int =
     sorting, more frequent ones by counting digests, which no single task does alone.
     """
     rows = stage(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id",
-                             F.coalesce("text", F.lit("")).cast("binary").alias("text")), "texts")
+                             F.coalesce("text", F.lit("")).cast("binary").alias("text")), "texts", "zstd")
     ranges = repeated_ranges(rows, length, group_suffixes).groupBy("row").agg(
         F.collect_list(F.struct("begin", "end")).alias("ranges"))
 
@@ -256,7 +258,7 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, group_suffixes: int =
                  pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "spans", "kept"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return rows.join(ranges, "row", "left").select("doc_id", "text", "ranges").mapInArrow(
+    return rows.join(ranges, "row", "left").mapInArrow(
         run, f"doc_id {kind}, n_bytes long, spans array<struct<begin:long,end:long>>, kept binary")
 
 
