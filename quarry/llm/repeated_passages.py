@@ -113,7 +113,7 @@ def induce(names: np.ndarray, lefts: list[bytes], rights: list[bytes], length: i
     common[np.diff(names, prepend=names[0]) != 0] = 0
     minima = range_minima(common)
     reach = np.array(list(map(len, lefts)))
-    width = int(reach.max())
+    width = max(1, int(reach.max()))
     before = np.frombuffer(b"".join(t[::-1].ljust(width, b"\0") for t in lefts), np.uint8).reshape(-1, width).T.copy()
     order, group = np.arange(len(names)), np.cumsum(np.diff(names, prepend=names[0]) != 0)
     for distance in range(width + 1):

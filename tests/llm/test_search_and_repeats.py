@@ -11,6 +11,7 @@ import math
 import random
 import re
 
+import numpy as np
 import pytest
 
 from quarry.llm import lexical_search, periodic_runs, repeated_passages
@@ -102,6 +103,11 @@ def test_passages_across_blocks_of_a_long_text(spark, monkeypatch):
     assert sum(r.last - r.first + 1 for r in rows if r.row == 0) == len(text) - 399
 
 
+def test_passages_that_begin_at_their_sampled_place():
+    found = repeated_passages.induce(np.array([5, 5]), [b"", b""], [b"x" * 40] * 2, 40)
+    assert [(distance, places.tolist()) for distance, places in found] == [(0, [0, 1])]
+
+
 def runs_by_comparison(own: list[str]) -> list[tuple[int, int, int]]:
     found = {}
     for period in range(1, len(own) // 2 + 1):
