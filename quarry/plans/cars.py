@@ -22,8 +22,9 @@ from quarry.operators.quality import (ConstraintViolation, first_failure, requir
                                       require_unique, rule_violations)
 from quarry.plans.sqltext import exact_mean_sql
 from quarry.session import output_root
+from quarry.sources.csv_files import read_csv
 from quarry.sources.store import commit, read_committed
-from quarry.sources.tables import read_table
+from quarry.sources.tables import SCHEMAS, read_table
 
 # --------------------------------------------------------------------------- splitting
 
@@ -74,6 +75,15 @@ def sale_rule_violations(raw: DataFrame) -> DataFrame:
     return per_row.unionByName(origin)
 
 
+def load_csv(spark: SparkSession, path: str, out_root: str) -> DataFrame:
+    """Load the sales export at ``path`` as the raw sales table under ``out_root``.
+
+    A bad line fails the load before anything is written, so the table stays as it was.
+    """
+    version = commit(spark, out_root, {"car_sales_raw": read_csv(spark, path, SCHEMAS["car_sales_raw"])})
+    return read_committed(spark, out_root, "car_sales_raw", version)
+
+
 # --------------------------------------------------------------------------- normalizing
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock for timestamp_ntz arithmetic,
@@ -58,3 +60,8 @@ def output_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
+
+
+def job_folder(spark: SparkSession, name: str, tables_dir: str) -> str:
+    """Where job ``name`` keeps its tables for the input folder ``tables_dir``, apart from those of other inputs."""
+    return f"{output_root(spark)}/{name}/{hashlib.md5(tables_dir.rstrip('/').encode()).hexdigest()[:12]}"

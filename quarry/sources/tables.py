@@ -26,6 +26,15 @@ _POINT = T.StructType([
     T.StructField("lat", T.DoubleType()),
 ])
 
+_STOP = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("station_id", T.LongType()),
+    T.StructField("station_code", T.LongType()),
+    T.StructField("station_name", T.StringType()),
+    T.StructField("station_rw", T.StringType()),
+    T.StructField("date_arrival", T.DateType()),
+])
+
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t) for n, t in fields])
@@ -79,6 +88,22 @@ SCHEMAS: dict[str, T.StructType] = {
         ("log_id", T.LongType()), ("visitor_uuid", T.StringType()),
         ("user_id", T.StringType()), ("event", T.StringType()),
         ("datetime", T.TimestampNTZType()), ("log_date", T.DateType())),
+    "partners": _schema(
+        ("id", T.StringType()), ("chain", T.StringType()), ("type", T.StringType()),
+        ("city_id", T.LongType()), ("city_name", T.StringType())),
+    "payments": _schema(
+        ("payment_id", T.LongType()), ("order_id", T.LongType()), ("payment_sum", T.DecimalType(14, 2))),
+    "rail_shipments": _schema(
+        ("id", T.LongType()), ("datetime", T.TimestampNTZType()), ("freight", T.StringType()),
+        ("sender_id", T.LongType()), ("receiver_id", T.LongType()), ("sender_name", T.StringType()),
+        ("receiver_name", T.StringType()), ("speed_id", T.LongType()), ("stops", T.ArrayType(_STOP))),
+    "rail_couplings": _schema(
+        ("id", T.LongType()), ("train_id", T.LongType()), ("train_number", T.StringType()),
+        ("departure_station", T.LongType()), ("arrival_station", T.LongType()),
+        ("departure_date", T.TimestampNTZType()), ("arrival_date", T.TimestampNTZType()),
+        ("car_number", T.LongType()), ("car_type", T.StringType()), ("date_entry", T.DateType()),
+        ("attach_date", T.TimestampNTZType()), ("detach_date", T.TimestampNTZType()),
+        ("shipment_id", T.LongType())),
 }
 
 
