@@ -12,6 +12,7 @@ given they look up the busiest one, chosen inside the same plan.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,7 +25,7 @@ from quarry.operators.quality import ConstraintViolation
 from quarry.operators.relational import latest_by
 from quarry.plans.sqltext import exact_mean_sql
 from quarry.session import checkpoint_dir, output_root
-from quarry.sources.store import commit, read_appended, read_committed
+from quarry.sources.store import append_batch, commit, read_appended, read_batches, read_committed
 from quarry.sources.tables import Tables
 
 # Status ids of an order and their names.
@@ -418,6 +419,25 @@ def append_orders(existing: DataFrame, batch: DataFrame, as_of: dt.datetime) ->
         F.col("final_cost").cast("decimal(14,2)").alias("final_cost"), "items")
 
 
+def append_orders_run(spark: SparkSession, orders: DataFrame, batch: DataFrame, as_of: dt.datetime,
+                      root: str) -> DataFrame:
+    """Append ``batch`` to the orders stored under ``root`` and return its orders.
+
+    The stored orders follow ``orders``, which stay as they are. A batch is known
+    by its rows and ``as_of``: sent again, it adds nothing and keeps its ids.
+    """
+    content = batch.agg(F.count("*"), F.sum(F.xxhash64(*batch.columns).cast("decimal(38,0)"))).first()
+    batch_id = hashlib.md5(repr((as_of, *content)).encode()).hexdigest()
+    earlier = read_batches(spark, root)
+    if earlier is None or earlier.where(F.col("batch_id") == batch_id).isEmpty():
+        existing = orders.select("order_id")
+        if earlier is not None:
+            existing = existing.unionByName(earlier.select("order_id"))
+        append_batch(root, batch_id, append_orders(existing, batch, as_of))
+    stored = read_batches(spark, root)
+    return stored.where(F.col("batch_id") == batch_id).drop("items", "batch_id")
+
+
 def payment_rows(requests: DataFrame, last_payment_id: int, as_of: dt.datetime):
     """(payments, paid statuses) for ``requests`` ordered by ``pos``."""
     payments = requests.select((F.lit(last_payment_id) + F.col("pos")).cast("long").alias("payment_id"),
@@ -449,13 +469,10 @@ def payment_range(payments: DataFrame, orders: DataFrame, city: int) -> DataFram
                          F.min("payment_sum").alias("min_payment")))
 
 
-def partners_in_city(partners: DataFrame, cities: DataFrame, partner_type: str,
-                     city_name: str) -> DataFrame:
+def partners_in_city(partners: DataFrame, partner_type: str, city_name: str) -> DataFrame:
     """Partners of ``partner_type`` in the city called ``city_name``."""
-    city = cities.where(F.col("city_name") == city_name).select("city_id")
-    return (partners.where(F.col("type") == partner_type)
-                    .join(city, "city_id", "left_semi")
-                    .select("id", "chain", "type", "city_id"))
+    return partners.where((F.col("type") == partner_type) & (F.col("city_name") == city_name)).select(
+        "id", "chain", "type", "city_id")
 
 
 def slowest_queries(stats: DataFrame, dbid: int, k: int = 5) -> DataFrame:
@@ -477,6 +494,16 @@ def avg_dish_price_job(spark: SparkSession, tables_dir: str, rest: str = "",
     return avg_dish_price(Tables(spark, tables_dir).dishes, rest, as_of)
 
 
+def payment_range_job(spark: SparkSession, tables_dir: str, city: int = 1) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return payment_range(t.payments, t.delivery_orders, city)
+
+
+def partners_in_city_job(spark: SparkSession, tables_dir: str, partner_type: str = "Пекарня",
+                         city_name: str = "Медоград") -> DataFrame:
+    return partners_in_city(Tables(spark, tables_dir).partners, partner_type, city_name)
+
+
 def current_status_job(spark: SparkSession, tables_dir: str, user_id: str | None = None,
                        ties: str = "all") -> DataFrame:
     t = Tables(spark, tables_dir)
@@ -775,3 +802,10 @@ SELECT order_id AS old_id, row_number() OVER (ORDER BY order_dt, order_id) AS ne
 FROM {DISTINCT_ORDERS_SQL}"""
 
 STATUS_UPSERT_SQL = LATEST_STATUS_ALL_SQL
+
+PAYMENT_RANGE_SQL = """
+SELECT max(payment_sum) AS max_payment, min(payment_sum) AS min_payment
+FROM payments WHERE order_id IN (SELECT order_id FROM delivery_orders WHERE city_id = 1)"""
+
+PARTNERS_IN_CITY_SQL = """
+SELECT id, chain, type, city_id FROM partners WHERE type = 'Пекарня' AND city_name = 'Медоград'"""

@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 
 from quarry.operators.maintenance import capture_changes, upsert
 from quarry.operators.quality import ConstraintViolation
-from quarry.session import output_root
-from quarry.sources.store import append_batch, commit, read_appended, read_batches, read_committed
+from quarry.session import job_folder
+from quarry.sources.store import append_batch, commit, latest_version, read_appended, read_batches, read_committed
 from quarry.sources.tables import Tables
 
 RATE_FLOOR = 500
@@ -261,6 +261,13 @@ def rate_history_run(spark: SparkSession, employees: DataFrame, changes: DataFra
 
 def employees_upsert_run(spark: SparkSession, employees: DataFrame, batch: DataFrame, as_of: dt.date,
                          out_root: str) -> DataFrame:
+    """Merge ``batch`` into the employees stored under ``out_root`` and record changed rates.
+
+    ``employees`` are the first snapshot; later runs go on from the stored one, so
+    the same batch sent again changes nothing.
+    """
+    if latest_version(spark, out_root) is not None:
+        employees = read_committed(spark, out_root, "employees")
     new = upsert_employees(employees, batch)
     commit(spark, out_root, {"employees": new, "rate_history": rate_change_rows(employees, new, as_of)})
     return read_committed(spark, out_root, "employees")
@@ -278,7 +285,7 @@ def log_work_run(spark: SparkSession, employees: DataFrame, projects: DataFrame,
 
 def index_rates_job(spark: SparkSession, tables_dir: str, pct: int = 10,
                     as_of: dt.date = dt.date(2024, 7, 1), out_root: str | None = None) -> DataFrame:
-    root = out_root or f"{output_root(spark)}/payroll/index_rates"
+    root = out_root or job_folder(spark, "payroll/index_rates", tables_dir)
     employees = Tables(spark, tables_dir).employees
     new = index_rates(employees, pct)
     commit(spark, root, {"employees": new, "rate_history": rate_change_rows(employees, new, as_of)})
@@ -288,7 +295,7 @@ def index_rates_job(spark: SparkSession, tables_dir: str, pct: int = 10,
 def close_projects_job(spark: SparkSession, tables_dir: str, ids: DataFrame | None = None,
                        out_root: str | None = None) -> DataFrame:
     """Close the given projects (every listed project by default) and grant bonuses."""
-    root = out_root or f"{output_root(spark)}/payroll/close_projects"
+    root = out_root or job_folder(spark, "payroll/close_projects", tables_dir)
     t = Tables(spark, tables_dir)
     projects, logs = t.projects, t.work_logs
     new_projects, bonus, rejected = close_projects(projects, logs, ids if ids is not None
@@ -306,7 +313,7 @@ def month_salary_job(spark: SparkSession, tables_dir: str, start: dt.date = DEFA
                      end: dt.date = DEFAULT_END, out_root: str | None = None) -> DataFrame:
     """Salaries owed, stored with the list of names whose flagged hours await review."""
     t = Tables(spark, tables_dir)
-    root = out_root or f"{output_root(spark)}/payroll/salary"
+    root = out_root or job_folder(spark, "payroll/salary", tables_dir)
     commit(spark, root, {"salaries": month_salary(t.employees, t.work_logs, start, end),
                          "to_review": review_list(t.employees, t.work_logs, start, end)})
     return read_committed(spark, root, "salaries")

@@ -58,3 +58,36 @@ def test_rate_changes_keep_the_steps_of_earlier_runs(spark, tmp_path):
     for change in (10, 50):
         employees = payroll.apply_rate_changes_run(spark, employees, changes(spark, ("a", change)), DAY, str(tmp_path))
     assert history(read_appended(spark, str(tmp_path), "rate_history_steps")) == [("a", 1, 660), ("a", 2, 990)]
+
+
+def test_appended_orders_keep_their_rows_and_ids(spark, tmp_path):
+    existing = spark.createDataFrame([(120,)], "order_id long")
+    noon = dt.datetime(2024, 3, 1, 12)
+
+    def run(*costs, as_of=noon):
+        rows = [(i, "u", "web", 1, cost, None, cost, [(5, 1)]) for i, cost in enumerate(costs, 1)]
+        batch = spark.createDataFrame(rows, "pos long, user_id string, device_type string, city_id int, total_cost double, "
+                                            "discount double, final_cost double, items array<struct<item:long,count:long>>")
+        appended = delivery.append_orders_run(spark, existing, batch, as_of, f"{tmp_path}/orders")
+        return sorted((r.order_id, float(r.final_cost)) for r in appended.collect())
+
+    first, second = [(121, 5.0), (122, 7.0)], [(123, 9.0)]
+    assert run(5.0, 7.0) == first
+    assert run(9.0) == second  # another batch of the same time
+    assert run(5.0, 7.0) == first  # the older one again
+    assert run(5.0, 7.0, as_of=noon + dt.timedelta(1)) == [(124, 5.0), (125, 7.0)]
+    assert spark.read.parquet(f"{tmp_path}/orders").count() == 5
+
+
+def test_an_employee_batch_sent_again_changes_nothing(spark, tmp_path):
+    employees = spark.createDataFrame([("a", "Ann", 600), ("b", "Bob", 700)], SCHEMAS["employees"])
+    batch = spark.createDataFrame([("a", "Ann", 650), ("b", "Rob", 700), ("c", "Cid", None)], SCHEMAS["employees"])
+
+    def run(rows):
+        found = payroll.employees_upsert_run(spark, employees, rows, DAY, str(tmp_path)).collect()
+        return sorted(map(tuple, found)), read_appended(spark, str(tmp_path), "rate_history").count()
+
+    merged = [("a", "Ann", 650), ("b", "Rob", 700), ("c", "Cid", None)]
+    assert run(batch) == run(batch) == (merged, 2)
+    assert run(batch.where("id = 'c'").withColumn("rate", batch.rate.isNull().cast("int"))) == (
+        [*merged[:2], ("c", "Cid", 1)], 3)
