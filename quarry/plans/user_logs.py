@@ -6,18 +6,22 @@ id removes them. Two stored layouts serve the lookups:
 * quarterly partitions (``partition=2024q1`` ...) so a day's lookup prunes to
   one folder, with rows outside every quarter in a quarantine folder;
 * a narrow copy range-partitioned and sorted by (visitor, time), so a
-  visitor's rows sit in few files and Parquet min/max statistics skip the rest.
+  visitor's rows sit in few files. The smallest and largest visitor of each file
+  are stored beside it, so that a lookup opens only files that can hold its visitor.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import logging
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.session import output_root
-from quarry.sources.store import commit, read_committed
+from quarry.session import job_folder, output_root
+from quarry.sources.store import commit, latest_version, read_committed
 from quarry.sources.tables import Tables
 
 # Quarterly partitions of the log: label, first day, first day after.
@@ -114,9 +118,85 @@ def daily_visitors_approx(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("visitor_uuid", rsd).cast("double").alias("visitors_est"))
 
 
+# --------------------------------------------------------------------------- lookups in the visitor layout
+
+
+def store_visitor_files(logs: DataFrame, root: str) -> None:
+    """Write the visitor-ordered copy under ``root``, then the list of its files with their range of visitors.
+
+    The list is committed last, so a copy that was cut short is never read.
+    """
+    write_visitor_layout(logs, f"{root}/events")
+    spark = logs.sparkSession
+    files = (spark.read.parquet(f"{root}/events").groupBy(F.col("_metadata.file_path").alias("file"))
+             .agg(F.min("visitor_uuid").alias("least"), F.max("visitor_uuid").alias("greatest")))
+    commit(spark, root, {"files": files})
+
+
+@dataclass
+class VisitorLookup:
+    events: DataFrame   # the visitor's events in time order
+    files: int          # files of the stored copy
+    files_read: int     # files that can hold the visitor, the only ones opened
+
+
+def look_up_visitor(spark: SparkSession, root: str, visitor: str) -> VisitorLookup:
+    """One visitor's events from the copy stored under ``root``."""
+    files = read_committed(spark, root, "files")
+    holding = [r.file for r in files.where(F.lit(visitor).between(F.col("least"), F.col("greatest"))).collect()]
+    copy = spark.read.parquet(*holding) if holding else spark.read.parquet(f"{root}/events").limit(0)
+    events = copy.where(F.col("visitor_uuid") == visitor).select("log_id", "event", "datetime").orderBy("datetime", "log_id")
+    return VisitorLookup(events, files.count(), len(holding))
+
+
+def sessions(logs: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30)) -> DataFrame:
+    """Visits: a visitor's events, each at most ``gap`` after the one before.
+
+    Events of one visitor in the same time slot of length ``gap`` always belong
+    together, so they are summed first. What is left to be put in order is at most
+    one row for each visitor and slot, however busy the visitor is.
+    """
+    micros = gap // dt.timedelta(microseconds=1)
+    moment = F.expr("timestampdiff(microsecond, timestamp_ntz'1970-01-01', datetime)")
+    slots = (distinct_logs(logs).groupBy("visitor_uuid", F.floor(moment / F.lit(max(micros, 1))).alias("slot"))
+             .agg(F.min("datetime").alias("begin"), F.max("datetime").alias("end"), F.count("*").alias("events"),
+                  F.max(F.col("user_id").isNotNull()).alias("logged_in"), F.max(F.col("event") == "payment").alias("paid")))
+    order = Window.partitionBy("visitor_uuid").orderBy("begin")
+    pause = F.timestamp_diff("MICROSECOND", F.lag("end").over(order), F.col("begin"))
+    visit = F.sum(F.when(F.col("pause") > micros, 1).otherwise(0)).over(order)
+    return (slots.withColumn("pause", pause).withColumn("visit", visit).groupBy("visitor_uuid", "visit")
+            .agg(F.min("begin").alias("session_start"), F.max("end").alias("session_end"), F.sum("events").alias("events"),
+                 F.max("logged_in").alias("logged_in"), F.max("paid").alias("paid")).drop("visit"))
+
+
 # --------------------------------------------------------------------------- jobs
 
 
+def visitor_lookup_job(spark: SparkSession, tables_dir: str, visitor: str | None = None,
+                       out_root: str | None = None) -> DataFrame:
+    """One visitor's events (by default that of the first log row) from the visitor-ordered copy.
+
+    The copy is stored on the first lookup and kept while the log's files stay the
+    same. How many files it has and how many were read is logged.
+    """
+    logs = Tables(spark, tables_dir).user_logs
+    parts = logs.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    state = hashlib.md5(repr(sorted(map(tuple, parts.collect()))).encode()).hexdigest()[:12]
+    root = f"{out_root or job_folder(spark, 'user_logs/visitor_files', tables_dir)}/{state}"
+    if latest_version(spark, root) is None:
+        store_visitor_files(logs, root)
+    if visitor is None:
+        visitor = logs.agg(F.min_by("visitor_uuid", "log_id")).first()[0]
+    found = look_up_visitor(spark, root, visitor)
+    logging.getLogger(__name__).info("visitor %s: read %d of %d files", visitor, found.files_read, found.files)
+    return found.events
+
+
+def sessions_job(spark: SparkSession, tables_dir: str, gap: int = 30) -> DataFrame:
+    """Visits of all visitors; ``gap`` in minutes."""
+    return sessions(Tables(spark, tables_dir).user_logs, dt.timedelta(minutes=gap))
+
+
 def partition_quarterly_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or f"{output_root(spark)}/user_logs/quarterly"
     write_quarterly(Tables(spark, tables_dir).user_logs, out)
@@ -172,3 +252,16 @@ DISTINCT_LOGS_SQL = "SELECT DISTINCT ON (log_id) * FROM user_logs"
 DAILY_EVENTS_SQL = """
 SELECT log_date, event, count(DISTINCT log_id) AS events, count(DISTINCT visitor_uuid) AS visitors
 FROM user_logs GROUP BY 1, 2"""
+
+VISITOR_LOOKUP_SQL = """
+SELECT DISTINCT log_id, event, datetime FROM user_logs
+WHERE visitor_uuid = (SELECT arg_min(visitor_uuid, log_id) FROM user_logs) ORDER BY datetime, log_id"""
+
+SESSIONS_SQL = """
+WITH d AS (SELECT DISTINCT ON (log_id) * FROM user_logs),
+b AS (SELECT *, CASE WHEN datetime - lag(datetime) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS opens
+      FROM d WINDOW w AS (PARTITION BY visitor_uuid ORDER BY datetime, log_id)),
+v AS (SELECT *, sum(opens) OVER (PARTITION BY visitor_uuid ORDER BY datetime, log_id) AS visit FROM b)
+SELECT visitor_uuid, min(datetime) AS session_start, max(datetime) AS session_end, count(*) AS events,
+       bool_or(user_id IS NOT NULL) AS logged_in, bool_or(event = 'payment') AS paid
+FROM v GROUP BY visitor_uuid, visit"""

@@ -15,6 +15,8 @@ CASES = [
     (ul.visitor_layout_job, ul.VISITOR_LAYOUT_SQL),
     (ul.visitor_timeline_job, ul.VISITOR_TIMELINE_SQL),
     (ul.logs_for_day_job, ul.LOGS_FOR_DAY_SQL),
+    (ul.visitor_lookup_job, ul.VISITOR_LOOKUP_SQL),
+    (ul.sessions_job, ul.SESSIONS_SQL),
     (sj.stream_dedupe_job, ul.VISITOR_LAYOUT_SQL.replace(
         "log_id, visitor_uuid, datetime, event", "log_id, visitor_uuid, user_id, event, datetime, log_date")),
     (sj.stream_quarterly_sink_job, ul.PARTITION_QUARTERLY_SQL),
@@ -82,3 +84,33 @@ def test_streams_survive_restart_and_match_batch(spark, small, scratch):
         FROM user_logs GROUP BY 1, 2""")
     assert_same(sj.quarterly_counts(spark, qout), small, ul.PARTITION_QUARTERLY_SQL)
     assert_same(sj.read_deduped(spark, dout), small, "SELECT DISTINCT * FROM user_logs")
+
+
+LOG = "log_id long, visitor_uuid string, user_id string, event string, datetime timestamp_ntz, log_date date"
+
+
+def test_lookups_read_only_the_visitors_files(spark, tmp_path):
+    begin = dt.datetime(2024, 5, 1)
+    rows = [(i, "v5" if i % 3 else f"v{i % 10}", None, "view", begin + dt.timedelta(minutes=-i), begin.date())
+            for i in range(600)]
+    rows += rows[:50] + [(900, "V5", None, "view", begin, begin.date())]
+    logs = spark.createDataFrame(rows, LOG)
+    ul.store_visitor_files(logs, str(tmp_path))
+    for visitor in ("v5", "V5", "v9", "v55", "a", "z", ""):
+        found = ul.look_up_visitor(spark, str(tmp_path), visitor)
+        want = sorted({(r[4], r[0]) for r in rows if r[1] == visitor})
+        assert [(r.datetime, r.log_id) for r in found.events.collect()] == want
+        assert found.files == 8 and found.files_read < 8
+        assert found.files_read > 0 or not want
+
+
+def test_sessions_end_after_a_longer_pause(spark):
+    midnight = dt.datetime(2024, 5, 2)
+    at = lambda seconds: midnight + dt.timedelta(seconds=seconds)
+    moments = [(-1700, None, "view"), (-20, None, "view"), (1780, "u", "view"), (3580, None, "payment"),
+               (5380.000001, None, "payments"), (5400, None, "view")]
+    rows = [(i, "v", user, event, at(s), at(s).date()) for i, (s, user, event) in enumerate(moments)]
+    rows += [rows[2], (50, "w", None, "payment", at(0), at(0).date())]
+    got = sorted(tuple(r) for r in ul.sessions(spark.createDataFrame(rows[::-1], LOG)).collect())
+    assert got == [("v", at(-1700), at(3580), 4, True, True), ("v", at(5380.000001), at(5400), 2, False, False),
+                   ("w", at(0), at(0), 1, False, True)]
