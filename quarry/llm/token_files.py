@@ -25,27 +25,39 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.blocks import text_blocks
 from quarry.llm.encoding import encoder
 from quarry.llm.staging import new_folder, read_table, stage
 
+BLOCK_BYTES = 1 << 20
 # Widths of the four ranks that each control byte describes.
 WIDTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.int64) + 1
 
 
-def pack_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
-    """Control and data bytes of some ranks."""
+def pack_documents(ranks: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Control and data bytes of some documents' ranks, and where each document's bytes end.
+
+    Each document begins a new control byte; ranks that fill up its last one have no data.
+    """
     values = ranks.astype("<u4")
     code = (values > 0xFF).astype(np.uint8) + (values > 0xFFFF) + (values > 0xFFFFFF)
-    padded = np.zeros(-(-len(code) // 4) * 4, np.uint8)
-    padded[:len(code)] = code
+    control_ends, ends = np.cumsum(-(-counts // 4)), np.cumsum(counts)
+    padded = np.zeros(4 * int(control_ends[-1]) if len(counts) else 0, np.uint8)
+    padded[np.arange(len(code)) + np.repeat(4 * (control_ends + counts // -4) - (ends - counts), counts)] = code
     control = np.bitwise_or.reduce(padded.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8), axis=1)
     used = np.arange(4, dtype=np.uint8) <= code[:, None]
-    return control.astype(np.uint8).tobytes(), values.view(np.uint8).reshape(-1, 4)[used].tobytes()
-
-
-def unpack_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
-    """The ranks behind ``pack_ranks``'s bytes."""
-    widths = WIDTHS[np.frombuffer(control, np.uint8)].ravel()[:count]
+    widths = np.concatenate([[0], np.cumsum(code + np.int64(1))])
+    return control.astype(np.uint8), values.view(np.uint8).reshape(-1, 4)[used], control_ends, widths[ends]
+
+
+def unpack_documents(control: bytes, data: bytes, counts: np.ndarray) -> np.ndarray:
+    """The ranks behind ``pack_documents``'s bytes, one document after another."""
+    blocks = -(-counts // 4)
+    last = np.cumsum(blocks) * 4
+    filled = np.ones(4 * int(blocks.sum()), bool)
+    for k in range(1, 4):
+        filled[last[4 * blocks - counts >= k] - k] = False
+    widths = WIDTHS[np.frombuffer(control, np.uint8)].ravel()[filled]
     begins = np.cumsum(widths) - widths
     stream = np.frombuffer(data, np.uint8)
     ranks = stream[begins].astype(np.uint32)
@@ -55,6 +67,23 @@ def unpack_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
     return ranks
 
 
+def pack_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
+    """Control and data bytes of one document's ranks."""
+    control, data, _, _ = pack_documents(ranks, np.array([len(ranks)]))
+    return control.tobytes(), data.tobytes()
+
+
+def unpack_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
+    """The ranks behind ``pack_ranks``'s bytes."""
+    return unpack_documents(control, data, np.array([count]))
+
+
+def binaries(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """An Arrow column of byte strings that lie one after another in ``data``."""
+    offsets = np.concatenate([[0], ends]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
+
+
 def tokenize(texts: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """``doc_id`` and ``ids`` (little-endian, as wide as the vocabulary needs)
     of every whole text, ``end_id`` last. A null text counts as empty."""
@@ -103,19 +132,15 @@ def write_tokens(texts: DataFrame, folder: str, tokenizer_path: str, end_id: int
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, offset = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            counts, packed = [], []
-            for ids in batch.column("ids").to_pylist():
-                codes = np.frombuffer(ids, dtype)
-                counts.append(len(codes))
-                packed.append(pack_ranks(shared.value[codes]))
-            before = offset + np.cumsum([0, *counts])
-            offset = int(before[-1])
+        for batch in text_blocks(batches, BLOCK_BYTES, "ids"):
+            ids = batch.column("ids").to_pylist()
+            counts = np.array(list(map(len, ids)), np.int64) // np.dtype(dtype).itemsize
+            control, data, control_ends, data_ends = pack_documents(shared.value[np.frombuffer(b"".join(ids), dtype)], counts)
+            before = offset + np.cumsum(counts) - counts
+            offset += int(counts.sum())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([part] * len(counts), pa.int32()),
-                 pa.array(before[:-1], pa.int64()), pa.array(counts, pa.int64()),
-                 pa.array([p[0] for p in packed], pa.binary()),
-                 pa.array([p[1] for p in packed], pa.binary())],
+                [batch.column("doc_id"), pa.array([part] * len(counts), pa.int32()), pa.array(before), pa.array(counts),
+                 binaries(control, control_ends), binaries(data, data_ends)],
                 ["doc_id", "part", "offset", "n_tokens", "control", "data"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
@@ -140,11 +165,12 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     shared = spark.sparkContext.broadcast(id_of)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = (batch.column(c).to_pylist() for c in ("control", "data", "n_tokens"))
-            ids = [shared.value[unpack_ranks(*row)].tobytes() for row in zip(*columns)]
+        for batch in text_blocks(batches, BLOCK_BYTES, "data"):
+            control, data = (b"".join(batch.column(c).to_pylist()) for c in ("control", "data"))
+            counts = batch.column("n_tokens").to_numpy()
+            ids = shared.value[unpack_documents(control, data, counts)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(c) for c in ("doc_id", "start", "n_tokens")] + [pa.array(ids, pa.binary())],
+                [batch.column(c) for c in ("doc_id", "start", "n_tokens")] + [binaries(ids.view(np.uint8), 4 * np.cumsum(counts))],
                 ["doc_id", "start", "n_tokens", "ids"])
 
     tokens = spark.read.parquet(f"{folder}/tokens")
