@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.decontamination import find_passages
@@ -21,50 +21,59 @@ from quarry.llm.staging import read_table, stage
 from quarry.llm.token_files import encode_round_trip
 
 
-def document_key() -> Column:
-    """Tells documents apart whose ids are equal or missing; ordered by id, missing ones last."""
-    return F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.md5("text").alias("digest"))
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs``, stored with a number for every row, and the name of that new column.
+
+    Ids may be missing or shared, so decisions about documents are joined by this number.
+    """
+    name = "row"
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return stage(docs.withColumn(name, F.monotonically_increasing_id()), "numbered", "zstd"), name
+
+
+def without(docs: DataFrame, number: str, dropped: DataFrame) -> DataFrame:
+    """The numbered documents whose number isn't among the ``doc_id`` of ``dropped``."""
+    gone = stage(dropped.select(F.col("doc_id").alias(number)).distinct(), "dropped")
+    return docs.join(gone, number, "left_anti").drop(number)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that the quality classifier rejects."""
+    """Drops documents that the quality classifier rejects, each row by its own text and metadata."""
     model = train_quality(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(quality_scores(docs, model)["score"] >= THRESHOLD)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near copies.
+    """Keeps one document of each group of near copies, repeated rows included.
 
-    Rows with the same id and text are one document. Rows that have neither an
-    id nor words can't be told apart and stay.
+    Texts without words are like nothing else and stay.
     """
-    groups = stage(near_copies(docs.select(document_key().alias("doc_id"), "text")), "near-copies")
-    kept = groups.where("kept and (n_shingles > 0 or not doc_id.no_id)").groupBy("doc_id").agg(F.count("*").alias("rows"))
-    repeated = kept.where("rows > 1").select(F.col("doc_id").alias("other_key"))
-    others = groups.where("not kept").select(F.col("doc_id").alias("other_key")).unionByName(repeated)
-    same = document_key() == F.col("other_key")
-    once = (docs.join(repeated, same, "left_semi").withColumn("other_key", document_key())
-            .dropDuplicates(["other_key"]).select(docs.columns))
-    return docs.join(others, same, "left_anti").select(docs.columns).unionByName(once)
+    rows, number = numbered(docs)
+    groups = near_copies(rows.select(F.col(number).alias("doc_id"), "text"))
+    return without(rows, number, groups.where("not kept"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold a passage of the benchmark."""
-    keyed = docs.select(document_key().alias("doc_id"), "text")
-    found = stage(find_passages(keyed, read_table(spark, sf_dir, "benchmark")), "passages")
-    return docs.join(found.select(F.col("doc_id").alias("other_key")), document_key() == F.col("other_key"), "left_anti")
+    """Drops documents that hold a passage of the benchmark. Null and empty texts stay."""
+    rows, number = numbered(docs)
+    found = find_passages(rows.select(F.col(number).alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    return without(rows, number, found)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats or leaves out documents so that sources reach their weights."""
-    copies = (mix_sources(docs, cycled_weights(docs)).where("copies > 0")
-              .groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").cast("int").alias("copies")))
-    return (docs.join(copies, F.col("doc_id").eqNullSafe(F.col("id")))
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns))
+    """Repeats or leaves out documents so that sources reach their weights.
+
+    Every row has copies of its own, whatever its id. Texts without words are left out.
+    """
+    rows, number = numbered(docs)
+    mixed = mix_sources(rows.select(F.col(number).alias("doc_id"), "text", "source"), cycled_weights(docs))
+    copies = mixed.where("copies > 0").select(F.col("doc_id").alias(number), F.expr("sequence(1, int(copies))").alias(f"{number}_copies"))
+    return rows.join(copies, number).select(*docs.columns, F.explode(f"{number}_copies")).select(*docs.columns)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encodes the documents into token files and lists what the files hold."""
+    """Encodes the documents into token files and lists what the files hold. Null texts are empty ones."""
     return encode_round_trip(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
