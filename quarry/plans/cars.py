@@ -106,7 +106,7 @@ def model_sales(raw: DataFrame) -> CarsModel:
     parts = _with_parts(raw).withColumn("reason", first_failure(_row_rules()))
     quarantine = parts.where(F.col("reason").isNotNull()).drop("brand", "model", "color", "auto_ok")
     kept = parts.where(F.col("reason").isNull())
-    # Sales equal in every column except the raw id are one order.
+    # Sales that differ in more than the raw id can still be one order, see below.
     sales = kept.drop("id", "reason", "auto_ok").distinct()
     cars = (sales.groupBy("brand", "model")
                  .agg(F.count_distinct("gasoline_consumption").alias("values"),
@@ -115,7 +115,8 @@ def model_sales(raw: DataFrame) -> CarsModel:
     customers = (sales.groupBy("person_name", "phone")
                       .agg(F.min(F.coalesce("discount", F.lit(0))).cast("decimal(5,2)")
                            .alias("discount")))
-    orders = (sales.drop("gasoline_consumption", "discount")
+    # The same customer, car, date, price and colour are one order, whatever else the rows say.
+    orders = (sales.select("person_name", "phone", "brand", "model", "date", "price", "color").distinct()
                    .join(cars.drop("values"), ["brand", "model"])
                    .join(brands, "brand")
                    .join(customers, ["person_name", "phone"])
@@ -317,7 +318,7 @@ split AS (
 ), orders AS (
   SELECT s.person_name, s.phone, s.brand, s.model, c.gc AS gasoline_consumption,
          b.country, d.discount, s.date AS order_date, s.price, s.color
-  FROM sales s
+  FROM (SELECT DISTINCT person_name, phone, brand, model, date, price, color FROM sales) s
   JOIN (SELECT brand, model, max(gasoline_consumption) AS gc FROM sales GROUP BY 1, 2) c
     USING (brand, model)
   JOIN (SELECT brand, min(brand_origin) AS country FROM sales GROUP BY 1) b USING (brand)
