@@ -12,7 +12,6 @@ where a language would have fewer than ``DOCS_PER_LANGUAGE`` of its own.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +30,6 @@ WINDOWS_PER_DOC = 8
 TRAINING_STEPS = 400
 BATCH = 256
 LANES = 4096
-LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 
 
@@ -230,7 +228,7 @@ def identify(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net = shared.value
         for batch in batches:
-            texts = [t if t and net and LETTER.search(t) else "" for t in batch.column("text").to_pylist()]
+            texts = [t if t and net and any(map(str.isalpha, t)) else "" for t in batch.column("text").to_pylist()]
             chances = net.predict(texts) if net and texts else np.zeros((len(texts), 1))
             best = chances.argmax(axis=1)
             names = [net.languages[k] if t else UNDETERMINED for k, t in zip(best.tolist(), texts)]
