@@ -15,6 +15,7 @@ discoveries is in proportion to its length (weighted Benjamini-Hochberg).
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -41,9 +42,38 @@ LEAST_REPEATS = 2.5
 # Two-sided limit, in standard deviations, of the runs and correlation tests.
 RANDOM_LIMIT = 3.5
 FALSE_DISCOVERIES = 0.01
+# Elements that are summed by copying before a new block begins.
+BLOCK = 256
 SPAN = "array<struct<start:int,end:int,found:string>>"
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running_totals(values: Column) -> Column:
+    """The sum of an array of integers up to and with each element.
+
+    An array grows by being copied, so totals are built in blocks of ``BLOCK``
+    elements, which keeps the time in proportion to the length.
+    """
+    def add(state: Column, value: Column) -> Column:
+        total = state["at"] + value
+        return F.struct(total.alias("at"), F.concat(state["totals"], F.array(total)).alias("totals"))
+
+    def add_block(state: Column, block: Column) -> Column:
+        moved = F.transform(block["totals"], lambda total: total + state["at"])
+        return F.struct((state["at"] + block["at"]).alias("at"), F.concat(state["blocks"], F.array(moved)).alias("blocks"))
+
+    none = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("totals"))
+    no_blocks = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<int>>").alias("blocks"))
+    blocks = bound(values, lambda all_values: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(all_values)), F.lit(BLOCK)),
+        lambda first: F.aggregate(F.slice(all_values, first, F.lit(BLOCK)), none, add)))
+    return F.flatten(F.aggregate(blocks, no_blocks, add_block)["blocks"])
+
+
 def find_spans(text: Column, pattern: str, group: int = 0) -> Column:
     """Start, end (exclusive) and a group's text for every match, in characters.
 
@@ -53,19 +83,16 @@ def find_spans(text: Column, pattern: str, group: int = 0) -> Column:
     pieces = F.split(text, pattern, -1)
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     part = whole if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    joined = F.zip_with(F.slice(pieces, F.lit(1), F.size(whole)), F.arrays_zip(whole.alias("whole"), part.alias("part")),
-                        lambda piece, match: F.struct(F.length(piece).alias("skip"), match["whole"].alias("whole"),
-                                                      match["part"].alias("part")))
+    # The last piece follows the last match and has none of its own.
+    matches = F.filter(F.arrays_zip(pieces.alias("piece"), whole.alias("whole"), part.alias("part")),
+                       lambda m: m["whole"].isNotNull())
 
-    def add(state: Column, match: Column) -> Column:
-        start = state["at"] + match["skip"]
-        end = start + F.length(match["whole"])
-        span = F.struct(start.alias("start"), end.alias("end"), match["part"].alias("found"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def placed(found: Column) -> Column:
+        ends = running_totals(F.transform(found, lambda m: F.length(m["piece"]) + F.length(m["whole"])))
+        return F.zip_with(found, ends, lambda m, end: F.struct(
+            (end - F.length(m["whole"])).alias("start"), end.alias("end"), m["part"].alias("found")))
 
-    none = F.array().cast(SPAN)
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(text.rlike(pattern), F.aggregate(joined, start, add)["spans"]).otherwise(none)
+    return F.when(text.rlike(pattern), bound(matches, placed)).otherwise(F.array().cast(SPAN))
 
 
 def known_secrets(text: Column) -> Column:
@@ -124,6 +151,27 @@ def text_likeness(found: DataFrame) -> DataFrame:
             .drop("alphabet", "plain", "codes", "k", "next"))
 
 
+def apart_from_known(scanned: DataFrame) -> DataFrame:
+    """The strings (``row``, ``start``, ``end``, ``found``) that touch no known form of their text.
+
+    Spans are put in order, and the known forms that begin before a string's end are
+    summed up by how far they reach, so long texts with many of both take no longer
+    than sorting them.
+    """
+    alone = scanned.where(F.size("known") == 0).select("row", F.inline("strings"))
+    of_known = F.transform("known", lambda k: F.struct(
+        k["start"].alias("at"), F.lit(1).alias("order"), k["end"].alias("reach"),
+        F.lit(None).cast("struct<start:int,end:int,found:string>").alias("s")))
+    of_strings = F.transform("strings", lambda s: F.struct(
+        s["end"].alias("at"), F.lit(0).alias("order"), F.lit(None).cast("int").alias("reach"), s.alias("s")))
+    before = Window.partitionBy("row").orderBy("at", "order").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    beside = (scanned.where((F.size("known") > 0) & (F.size("strings") > 0))
+              .select("row", F.inline(F.concat(of_known, of_strings)))
+              .withColumn("reach", F.max("reach").over(before))
+              .where("s is not null and (reach is null or reach <= s.start)").select("row", "s.*"))
+    return alone.unionByName(beside)
+
+
 def discovery_limit(tested: DataFrame, share: float) -> float:
     """The largest p per character at which ``share`` of the finds may be false.
 
@@ -155,9 +203,7 @@ def scan_secrets(docs: DataFrame, false_discoveries: float = FALSE_DISCOVERIES)
     scanned = stage(docs.select(
         "doc_id", F.monotonically_increasing_id().alias("row"), known_secrets(text).alias("known"),
         find_spans(text, CANDIDATE).alias("strings")), "spans")
-    strings = (scanned.select("row", "known", F.explode("strings").alias("s")).select("row", "known", "s.*")
-               .where(~F.exists("known", lambda x: (x["start"] < F.col("end")) & (x["end"] > F.col("start")))))
-    tested = stage(text_likeness(strings.drop("known")), "tested-strings")
+    tested = stage(text_likeness(apart_from_known(scanned)), "tested-strings")
     limit = discovery_limit(tested, false_discoveries)
     random = (tested.where(F.col("p") <= F.lit(limit) * F.col("n")).groupBy("row").agg(F.array_sort(F.collect_list(
         F.struct("start", F.lit(KINDS.index("random")).alias("kind"), "end"))).alias("random")))
