@@ -19,7 +19,7 @@ from quarry.operators.maintenance import capture_changes, upsert
 from quarry.operators.quality import ConstraintViolation
 from quarry.session import job_folder
 from quarry.sources.store import append_batch, commit, latest_version, read_appended, read_batches, read_committed
-from quarry.sources.tables import Tables
+from quarry.sources.tables import SCHEMAS, Tables
 
 RATE_FLOOR = 500
 HISTORY_SEED_DATE = dt.date(2020, 12, 26)
@@ -201,8 +201,12 @@ def _in_range(start: dt.date, end: dt.date) -> Column:
     return F.col("work_date").between(F.lit(start), F.lit(end))
 
 
+def _due(start: dt.date, end: dt.date) -> Column:
+    return ~F.col("is_paid") & ~F.col("required_review") & _in_range(start, end)
+
+
 def month_salary(employees: DataFrame, logs: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    due = logs.where(~F.col("is_paid") & ~F.col("required_review") & _in_range(start, end))
+    due = logs.where(_due(start, end))
     per = due.groupBy("employee_id").agg(F.sum("work_hours").cast("long").alias("worked_hours"))
     j = per.join(employees.select(F.col("id").alias("employee_id"), F.col("name").alias("employee"), "rate"),
                  "employee_id")
@@ -232,6 +236,33 @@ def log_orphans(employees: DataFrame, projects: DataFrame, logs: DataFrame) -> D
     return emp.unionByName(prj)
 
 
+def project_budget(projects: DataFrame, logs: DataFrame, employees: DataFrame) -> DataFrame:
+    """Hours, people and labour cost of every project, and the hours left of its estimate.
+
+    Hours of people who aren't among the ``employees`` count but cost nothing.
+    """
+    worked = (logs.groupBy("project_id", "employee_id")
+                  .agg(F.sum("work_hours").alias("hours"), F.max("work_date").alias("last"))
+                  .join(employees.select(F.col("id").alias("employee_id"), "rate"), "employee_id", "left"))
+    spent = worked.groupBy("project_id").agg(
+        F.sum("hours").alias("hours"), F.count("employee_id").alias("contributors"), F.max("last").alias("last_work_date"),
+        F.sum(F.col("hours") * F.col("rate")).alias("cost"))
+    none = F.lit(0).cast("long")
+    return (projects.select(F.col("id").alias("project_id"), "is_active", "estimated_time").join(spent, "project_id", "left")
+            .select("project_id", "is_active", F.coalesce("hours", none).alias("hours"),
+                    F.coalesce("contributors", none).alias("contributors"), "last_work_date",
+                    F.coalesce("cost", none).alias("cost"),
+                    (F.col("estimated_time") - F.coalesce("hours", none)).alias("hours_left")))
+
+
+def mark_paid(employees: DataFrame, logs: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """The logs with all hours as paid that ``month_salary`` counts for the period."""
+    known = employees.select(F.col("id").alias("employee_id"), F.lit(True).alias("known"))
+    return logs.join(known, "employee_id", "left").select(*(
+        F.when(F.col("known") & _due(start, end), True).otherwise(F.col(c)).alias(c) if c == "is_paid" else c
+        for c in SCHEMAS["work_logs"].names))
+
+
 # --------------------------------------------------------------------------- jobs
 
 DEFAULT_START, DEFAULT_END = dt.date(2024, 5, 1), dt.date(2024, 5, 31)
@@ -330,6 +361,33 @@ def log_orphans_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_orphans(t.employees, t.projects, t.work_logs)
 
 
+def pay_month_run(spark: SparkSession, employees: DataFrame, logs: DataFrame, start: dt.date, end: dt.date,
+                  out_root: str) -> DataFrame:
+    """Write the payslips of a period and the work logs with its hours marked as paid.
+
+    Both are committed together. ``logs`` are the first snapshot; later runs go on
+    from the stored one, so hours that were paid once are never paid again. All
+    payslips: ``read_appended(spark, out_root, "payslips")``.
+    """
+    if latest_version(spark, out_root) is not None:
+        logs = read_committed(spark, out_root, "work_logs")
+    slips = month_salary(employees, logs, start, end).withColumns({"period_start": F.lit(start), "period_end": F.lit(end)})
+    commit(spark, out_root, {"payslips": slips, "work_logs": mark_paid(employees, logs, start, end)})
+    return read_committed(spark, out_root, "work_logs")
+
+
+def project_budget_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return project_budget(t.projects, t.work_logs, t.employees)
+
+
+def pay_month_job(spark: SparkSession, tables_dir: str, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END,
+                  out_root: str | None = None) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return pay_month_run(spark, t.employees, t.work_logs, start, end,
+                         out_root or job_folder(spark, "payroll/pay_month", tables_dir))
+
+
 # --------------------------------------------------------------------------- DuckDB SQL of each result
 
 INDEX_RATES_SQL = """
@@ -375,3 +433,17 @@ WHERE employee_id NOT IN (SELECT id FROM employees) GROUP BY 2
 UNION ALL
 SELECT 'unknown project', project_id, count(*) FROM work_logs
 WHERE project_id NOT IN (SELECT id FROM projects) GROUP BY 2"""
+
+PROJECT_BUDGET_SQL = """
+SELECT p.id AS project_id, any_value(p.is_active) AS is_active, CAST(coalesce(sum(w.work_hours), 0) AS BIGINT) AS hours,
+       count(DISTINCT w.employee_id) AS contributors, max(w.work_date) AS last_work_date,
+       CAST(coalesce(sum(w.work_hours * e.rate), 0) AS BIGINT) AS cost,
+       CAST(any_value(p.estimated_time) - coalesce(sum(w.work_hours), 0) AS BIGINT) AS hours_left
+FROM projects p LEFT JOIN work_logs w ON w.project_id = p.id LEFT JOIN employees e ON e.id = w.employee_id
+GROUP BY p.id"""
+
+PAY_MONTH_SQL = """
+SELECT employee_id, project_id, work_date, work_hours, required_review,
+       is_paid OR (NOT required_review AND work_date BETWEEN DATE '2024-05-01' AND DATE '2024-05-31'
+                   AND employee_id IN (SELECT id FROM employees)) AS is_paid
+FROM work_logs"""

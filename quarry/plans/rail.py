@@ -13,7 +13,9 @@ cascades to their routes or refuses while any route refers to one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.defaults import fill_omitted
@@ -198,6 +200,54 @@ def coupling_conflicts(couplings: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.least("earlier_detached", "later_detached").alias("overlap_end")), invalid
 
 
+def shipment_tracking(shipments: DataFrame, couplings: DataFrame) -> DataFrame:
+    """First and last station, stops, days under way and number of cars of every shipment.
+
+    Stops are put in order by arrival, then id, then station name. An unknown
+    station stays unknown; no other stop stands in for it.
+    """
+    order = ["date_arrival", "id", "station_name"]
+    stop = lambda s: F.struct(*(s[c].alias(c) for c in order), s.alias("whole"))
+    cars = (couplings.where("shipment_id is not null").groupBy("shipment_id")
+            .agg(F.count_distinct("car_number").alias("cars")))
+    placed = shipments.select(
+        F.col("id").alias("shipment_id"), F.col("sender_name").alias("sender"), F.col("receiver_name").alias("receiver"),
+        F.sort_array(F.transform(F.array_distinct("stops"), stop)).alias("stops"))
+    first, last = F.get("stops", F.lit(0)), F.get("stops", F.size("stops") - 1)
+    return placed.join(cars, "shipment_id", "left").select(
+        "shipment_id", "sender", "receiver", first["station_name"].alias("first_station"),
+        last["station_name"].alias("last_station"), F.coalesce(F.size("stops"), F.lit(0)).cast("long").alias("stops"),
+        F.datediff(last["date_arrival"], first["date_arrival"]).alias("days_under_way"),
+        F.coalesce("cars", F.lit(0)).cast("long").alias("cars"))
+
+
+def car_utilisation(couplings: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Hours that each car was coupled in each month up to ``as_of``, idle months included.
+
+    Couplings are cut at the borders of months first. So a busy car is spread out,
+    and time that several couplings cover is found within one month at a time.
+    """
+    now = F.lit(as_of).cast("timestamp_ntz")
+    month_of = lambda time: F.trunc(F.to_date(time), "month")
+    next_month = F.add_months("month", 1)
+    micros = lambda begin, end: F.timestamp_diff("MICROSECOND", begin, end)
+    last_month = month_of(F.lit(as_of - dt.timedelta(microseconds=1)).cast("timestamp_ntz"))
+    lasting = (couplings.select("car_number", F.col("attach_date").alias("begin"),
+                                F.least(F.coalesce("detach_date", now), now).alias("end")).where("begin < end"))
+    parts = (lasting.withColumn("month", F.explode(F.sequence(month_of("begin"), month_of("end"), F.expr("interval 1 month"))))
+             .select("car_number", "month", F.greatest("begin", F.col("month").cast("timestamp_ntz")).alias("begin"),
+                     F.least("end", next_month.cast("timestamp_ntz")).alias("end"))
+             .where("begin < end").groupBy("car_number", "month", "begin").agg(F.max("end").alias("end")))
+    earlier = Window.partitionBy("car_number", "month").orderBy("begin").rowsBetween(Window.unboundedPreceding, -1)
+    covered = (parts.withColumn("from", F.greatest("begin", F.max("end").over(earlier)))
+               .groupBy("car_number", "month").agg(F.sum(F.greatest(F.lit(0), micros(F.col("from"), F.col("end")))).alias("micros")))
+    months = (lasting.groupBy("car_number").agg(month_of(F.min("begin")).alias("first"))
+              .select("car_number", F.explode(F.sequence("first", last_month, F.expr("interval 1 month"))).alias("month")))
+    hours = F.coalesce("micros", F.lit(0)) / F.lit(3.6e9)
+    return months.join(covered, ["car_number", "month"], "left").select(
+        "car_number", "month", hours.alias("hours_coupled"), (hours / (F.datediff(next_month, "month") * 24)).alias("share"))
+
+
 # --------------------------------------------------------------------------- jobs
 
 
@@ -266,6 +316,15 @@ def load_rolling_stock_job(spark: SparkSession, tables_dir: str, out_root: str |
                           read_committed(spark, root, "cars_in_trains", version))
 
 
+def shipment_tracking_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return shipment_tracking(t.rail_shipments, t.rail_couplings)
+
+
+def car_utilisation_job(spark: SparkSession, tables_dir: str, as_of: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
+    return car_utilisation(Tables(spark, tables_dir).rail_couplings, as_of)
+
+
 # --------------------------------------------------------------------------- DuckDB SQL of each result
 
 REGISTER_CARS_SQL = """
@@ -283,3 +342,31 @@ WITH v AS (SELECT *, coalesce(detach_date, TIMESTAMP '9999-01-01') AS until FROM
 SELECT a.id AS coupling_1, b.id AS coupling_2, a.car_number, a.train_number AS train_1, b.train_number AS train_2,
        greatest(a.attach_date, b.attach_date) AS overlap_start, least(a.detach_date, b.detach_date) AS overlap_end
 FROM v a JOIN v b ON a.car_number = b.car_number AND a.id < b.id AND a.attach_date < b.until AND b.attach_date < a.until"""
+
+SHIPMENT_TRACKING_SQL = """
+WITH s AS (SELECT DISTINCT id AS shipment_id, unnest(stops) AS stop FROM rail_shipments),
+o AS (SELECT shipment_id, list(stop ORDER BY stop.date_arrival NULLS FIRST, stop.id NULLS FIRST, stop.station_name NULLS FIRST) AS l
+      FROM s GROUP BY 1),
+c AS (SELECT shipment_id, count(DISTINCT car_number) AS cars FROM rail_couplings GROUP BY 1)
+SELECT r.id AS shipment_id, r.sender_name AS sender, r.receiver_name AS receiver, l[1].station_name AS first_station,
+       l[-1].station_name AS last_station, coalesce(len(l), 0) AS stops,
+       CAST(l[-1].date_arrival - l[1].date_arrival AS INTEGER) AS days_under_way, coalesce(c.cars, 0) AS cars
+FROM rail_shipments r LEFT JOIN o ON o.shipment_id = r.id LEFT JOIN c ON c.shipment_id = r.id"""
+
+# Time is covered from each moment at which a coupling begins or ends to the next one while more have begun than ended.
+CAR_UTILISATION_SQL = """
+WITH v AS (SELECT car_number, attach_date AS b, least(coalesce(detach_date, TIMESTAMP '2025-01-01'), TIMESTAMP '2025-01-01') AS e
+           FROM rail_couplings),
+w AS (SELECT * FROM v WHERE b < e),
+m AS (SELECT car_number, unnest(generate_series(date_trunc('month', min(b)), TIMESTAMP '2024-12-01', INTERVAL 1 MONTH)) AS month
+      FROM w GROUP BY 1),
+steps AS (SELECT car_number, b AS moment, 1 AS n FROM w UNION ALL SELECT car_number, e, -1 FROM w
+          UNION ALL SELECT car_number, month, 0 FROM m),
+moments AS (SELECT car_number, moment, sum(n) AS n FROM steps GROUP BY 1, 2),
+runs AS (SELECT car_number, moment, sum(n) OVER o AS coupled, lead(moment) OVER o AS until FROM moments
+         WINDOW o AS (PARTITION BY car_number ORDER BY moment)),
+h AS (SELECT car_number, date_trunc('month', moment) AS month, sum(epoch_us(until) - epoch_us(moment)) / 3.6e9 AS hours
+      FROM runs WHERE coupled > 0 AND until IS NOT NULL GROUP BY 1, 2)
+SELECT m.car_number, CAST(m.month AS DATE) AS month, coalesce(h.hours, 0.0) AS hours_coupled,
+       coalesce(h.hours, 0.0) / (24 * date_diff('day', m.month, m.month + INTERVAL 1 MONTH)) AS share
+FROM m LEFT JOIN h ON h.car_number = m.car_number AND h.month = m.month"""

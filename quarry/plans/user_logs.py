@@ -32,6 +32,8 @@ QUARTERS = [
     ("2024q4", dt.date(2024, 10, 1), dt.date(2025, 1, 1)),
 ]
 REJECTED = "rejected"
+# The steps from looking at a dish to paying.
+FUNNEL = ("dish_view", "add_to_cart", "checkout", "payment")
 LOG_COLUMNS = ["log_id", "visitor_uuid", "user_id", "event", "datetime", "log_date"]
 
 
@@ -169,6 +171,34 @@ def sessions(logs: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=30)) -> D
                  F.max("logged_in").alias("logged_in"), F.max("paid").alias("paid")).drop("visit"))
 
 
+def checkout_funnel(logs: DataFrame, steps: tuple[str, ...] = FUNNEL) -> DataFrame:
+    """Visitors by the month of their first view, and how many reach each further step.
+
+    A stretch of events turns the number of steps reached before it into the
+    number reached after it. Stretches of an hour are summed up so, then put in a
+    row for each visitor; a busy visitor's events are never sorted as a whole.
+    Repeated rows change nothing.
+    """
+    starts = F.array(*(F.lit(i) for i in range(len(steps))))
+    step = F.array_position(F.array(*map(F.lit, steps)), F.col("event")).cast("int")
+
+    def advance(reached: Column, event: Column) -> Column:
+        return F.transform(reached, lambda r: F.when(event["step"] == r + 1, r + 1).otherwise(r))
+
+    hours = (logs.where(F.col("event").isin(*steps))
+             .groupBy("visitor_uuid", F.date_trunc("hour", "datetime").alias("hour"))
+             .agg(F.array_sort(F.collect_set(F.struct("datetime", "log_id", step.alias("step")))).alias("events"),
+                  F.min(F.when(step == 1, F.col("datetime"))).alias("viewed"))
+             .select("visitor_uuid", "hour", "viewed", F.aggregate("events", starts, advance).alias("reached")))
+    after = lambda r, hour: F.when(r < len(steps), F.get(hour["reached"], r)).otherwise(r)
+    visitors = (hours.groupBy("visitor_uuid")
+                .agg(F.array_sort(F.collect_list(F.struct("hour", "reached"))).alias("hours"), F.min("viewed").alias("viewed"))
+                .where("viewed is not null")
+                .select(F.trunc(F.to_date("viewed"), "month").alias("month"), F.aggregate("hours", F.lit(0), after).alias("steps")))
+    names = ["viewed", "added", "checked_out", "paid"]
+    return visitors.groupBy("month").agg(*(F.count_if(F.col("steps") >= i + 1).alias(n) for i, n in enumerate(names)))
+
+
 # --------------------------------------------------------------------------- jobs
 
 
@@ -222,6 +252,10 @@ def daily_visitors_approx_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return daily_visitors_approx(Tables(spark, tables_dir).user_logs)
 
 
+def checkout_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checkout_funnel(Tables(spark, tables_dir).user_logs)
+
+
 # --------------------------------------------------------------------------- DuckDB SQL of each result
 
 PARTITION_QUARTERLY_SQL = """
@@ -265,3 +299,13 @@ v AS (SELECT *, sum(opens) OVER (PARTITION BY visitor_uuid ORDER BY datetime, lo
 SELECT visitor_uuid, min(datetime) AS session_start, max(datetime) AS session_end, count(*) AS events,
        bool_or(user_id IS NOT NULL) AS logged_in, bool_or(event = 'payment') AS paid
 FROM v GROUP BY visitor_uuid, visit"""
+
+CHECKOUT_FUNNEL_SQL = """
+WITH l AS (SELECT DISTINCT visitor_uuid AS v, event, (datetime, log_id) AS moment FROM user_logs),
+a AS (SELECT v, min(moment) AS moment FROM l WHERE event = 'dish_view' GROUP BY 1),
+b AS (SELECT v, min(l.moment) AS moment FROM l JOIN a USING (v) WHERE event = 'add_to_cart' AND l.moment > a.moment GROUP BY 1),
+c AS (SELECT v, min(l.moment) AS moment FROM l JOIN b USING (v) WHERE event = 'checkout' AND l.moment > b.moment GROUP BY 1),
+d AS (SELECT v, min(l.moment) AS moment FROM l JOIN c USING (v) WHERE event = 'payment' AND l.moment > c.moment GROUP BY 1)
+SELECT CAST(date_trunc('month', a.moment[1]) AS DATE) AS month, count(*) AS viewed, count(b.v) AS added, count(c.v) AS checked_out,
+       count(d.v) AS paid
+FROM a LEFT JOIN b USING (v) LEFT JOIN c ON c.v = a.v LEFT JOIN d ON d.v = a.v GROUP BY 1"""

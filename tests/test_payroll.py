@@ -6,6 +6,7 @@ import decimal
 import pytest
 
 from quarry.plans import payroll as pr
+from quarry.sources.store import read_appended
 from quarry.sources.tables import SCHEMAS
 from tests.conftest import assert_same
 
@@ -18,6 +19,8 @@ CASES = [
     (pr.month_salary_job, pr.MONTH_SALARY_SQL),
     (pr.review_list_job, pr.REVIEW_LIST_SQL),
     (pr.log_orphans_job, pr.LOG_ORPHANS_SQL),
+    (pr.project_budget_job, pr.PROJECT_BUDGET_SQL),
+    (pr.pay_month_job, pr.PAY_MONTH_SQL),
 ]
 
 
@@ -105,3 +108,20 @@ def test_upsert_replaces_and_inserts_and_is_idempotent(spark):
     assert pr.rate_change_rows(new, again, dt.date(2024, 1, 2)).count() == 0
     with pytest.raises(Exception, match="twice"):
         pr.upsert_employees(emp, batch.unionByName(batch))
+
+
+def test_no_hour_is_paid_twice(spark, tmp_path):
+    employees = _employees(spark, [("a", "Ann", 100), ("b", "Bob", 200)])
+    day = lambda n: dt.date(2024, 5, n)
+    logs = spark.createDataFrame([
+        ("a", "p", day(1), 8, False, False), ("a", "p", day(1), 8, False, False), ("a", "p", day(20), 5, False, False),
+        ("b", "p", day(2), 7, True, False), ("b", "p", day(3), 6, False, True), ("x", "p", day(4), 3, False, False)],
+        SCHEMAS["work_logs"])
+    slips = lambda: sorted((r.id, r.worked_hours) for r in read_appended(spark, str(tmp_path), "payslips").collect())
+    paid = pr.pay_month_run(spark, employees, logs, day(1), day(10), str(tmp_path))
+    assert sorted((r.employee_id, r.work_hours) for r in paid.where("is_paid").collect()) == [("a", 8), ("a", 8), ("b", 6)]
+    assert slips() == [("a", 16)]
+    for _ in range(2):   # a longer period that overlaps, then the same again
+        paid = pr.pay_month_run(spark, employees, logs, day(1), day(31), str(tmp_path))
+        assert paid.where("is_paid").count() == 4 and paid.count() == 6
+        assert slips() == [("a", 5), ("a", 16)]

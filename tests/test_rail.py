@@ -134,3 +134,23 @@ def test_rolling_stock_upsert_keeps_ids_and_defaults(spark):
     rail.check_rolling_stock(second, stations, shipments)
     with pytest.raises(ConstraintViolation, match="rule broken"):
         rail.check_rolling_stock(rail.load_rolling_stock(second, batch), stations, shipments)
+
+
+REPORTS = [(rail.shipment_tracking_job, rail.SHIPMENT_TRACKING_SQL), (rail.car_utilisation_job, rail.CAR_UTILISATION_SQL)]
+
+
+@pytest.mark.parametrize("job,sql", REPORTS, ids=[c[0].__name__ for c in REPORTS])
+@pytest.mark.parametrize("where", ["small", "odd"])
+def test_reports_match_sql(spark, request, job, sql, where):
+    tables = request.getfixturevalue(where)
+    assert_same(job(spark, tables), tables, sql)
+
+
+def test_hours_covered_twice_count_once(spark):
+    march = lambda n: dt.datetime(2024, 3, n)
+    couplings = spark.createDataFrame([
+        (1, 7, "t", None, None, march(1), march(5)), (2, 7, "t", None, None, march(3), march(8)),
+        (3, 7, "t", None, None, march(9), march(9)), (4, 7, "t", None, None, dt.datetime(2024, 5, 31), None),
+        (5, 8, "t", None, None, dt.datetime(2025, 1, 1), None)], COUPLING)
+    got = sorted((r.car_number, r.month.month, r.hours_coupled) for r in rail.car_utilisation(couplings, dt.datetime(2024, 6, 2)).collect())
+    assert got == [(7, 3, 168.0), (7, 4, 0.0), (7, 5, 24.0), (7, 6, 24.0)]

@@ -17,6 +17,7 @@ CASES = [
     (ul.logs_for_day_job, ul.LOGS_FOR_DAY_SQL),
     (ul.visitor_lookup_job, ul.VISITOR_LOOKUP_SQL),
     (ul.sessions_job, ul.SESSIONS_SQL),
+    (ul.checkout_funnel_job, ul.CHECKOUT_FUNNEL_SQL),
     (sj.stream_dedupe_job, ul.VISITOR_LAYOUT_SQL.replace(
         "log_id, visitor_uuid, datetime, event", "log_id, visitor_uuid, user_id, event, datetime, log_date")),
     (sj.stream_quarterly_sink_job, ul.PARTITION_QUARTERLY_SQL),
@@ -114,3 +115,15 @@ def test_sessions_end_after_a_longer_pause(spark):
     got = sorted(tuple(r) for r in ul.sessions(spark.createDataFrame(rows[::-1], LOG)).collect())
     assert got == [("v", at(-1700), at(3580), 4, True, True), ("v", at(5380.000001), at(5400), 2, False, False),
                    ("w", at(0), at(0), 1, False, True)]
+
+
+def test_funnel_steps_follow_each_other(spark):
+    begin = dt.datetime(2024, 1, 31, 23, 50)
+    visits = {"a": "dish_view checkout add_to_cart payment", "b": "dish_view add_to_cart login checkout payment",
+              "c": "payment checkout add_to_cart dish_view", "d": "add_to_cart dish_view dish_view add_to_cart", "e": "checkout"}
+    rows = [(i, visitor, None, event, begin + dt.timedelta(minutes=7 * i), begin.date())
+            for visitor, events in visits.items() for i, event in enumerate(events.split())]
+    # At one moment the number of the log row decides: paid only after the checkout.
+    rows += [(n, "f", None, event, begin, begin.date()) for n, event in ((4, "payment"), (1, "dish_view"), (3, "checkout"), (2, "add_to_cart"))]
+    got = sorted(tuple(r) for r in ul.checkout_funnel(spark.createDataFrame(rows + rows[:3], LOG)).collect())
+    assert got == [(dt.date(2024, 1, 1), 4, 4, 2, 2), (dt.date(2024, 2, 1), 1, 0, 0, 0)]
