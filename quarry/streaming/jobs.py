@@ -12,13 +12,18 @@ as a continuous stream.
   rows. Rows already stored by earlier batches are removed by an anti-join
   restricted to the partitions the batch touches.
 * ``current_status`` keeps the latest status per order in the state store
-  (a streaming ``max`` of (time, status)) and appends each batch's changed
-  keys; the current table is the latest row per key over those changes.
+  (a streaming ``max`` of (time, status)) and merges each batch's changed
+  orders into a table with one row per order, rewriting only the buckets of
+  keys that they fall into.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import latest_by
@@ -26,6 +31,14 @@ from quarry.plans.user_logs import QUARTERS, REJECTED, quarter_label
 from quarry.sources.store import read_batches
 from quarry.sources.tables import SCHEMAS
 
+# How long rows may be late before a day's counts are called final.
+LATENESS = dt.timedelta(hours=72)
+# Share of a batch's rows that the stream has passed; the rest may be far ahead of it.
+PASSED = 0.95
+# Most files that one batch writes for a day or a quarter.
+FILES_A_PART = 8
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream the files of table ``name`` (a file or a folder of parts) with its declared schema."""
     reader = spark.readStream.schema(SCHEMAS[name]).option("basePath", tables_dir.rstrip("/"))
@@ -60,9 +73,9 @@ def dedupe_logs(logs: DataFrame, sink: str, checkpoint: str) -> None:
     batch's rows are anti-joined with stored rows of the dates it touches.
     """
     def per_batch(batch: DataFrame, batch_no: int) -> None:
-        rows = batch.dropDuplicates(["log_id"])
-        dates = [r.log_date for r in rows.select("log_date").distinct().collect()]
-        _write_batch(_new_rows(spark, rows, sink, batch_no, "log_date", dates), sink, batch_no, ["log_date"])
+        with _kept(batch.dropDuplicates(["log_id"])) as rows:
+            dates = [r.log_date for r in rows.select("log_date").distinct().collect()]
+            _write_batch(_new_rows(spark, rows, sink, batch_no, "log_date", dates), sink, batch_no, ["log_date"])
 
     spark = logs.sparkSession
     _run(logs.writeStream.foreachBatch(per_batch), checkpoint)
@@ -75,7 +88,19 @@ def read_deduped(spark: SparkSession, sink: str) -> DataFrame:
 # --------------------------------------------------------------------------- batch-keyed sinks
 
 
+@contextmanager
+def _kept(batch: DataFrame) -> Iterator[DataFrame]:
+    """The batch, computed once however often it is used."""
+    batch.persist()
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 def _write_batch(df: DataFrame, path: str, batch_no: int, partition_by: list[str]) -> None:
+    if partition_by:
+        df = df.repartition(*partition_by, F.pmod(F.xxhash64("log_id"), F.lit(FILES_A_PART)))
     (df.withColumn("batch_no", F.lit(batch_no).cast("long"))
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by, "batch_no").parquet(path))
@@ -92,16 +117,20 @@ def _new_rows(spark: SparkSession, batch: DataFrame, path: str, batch_no: int, p
 
 
 def daily_event_counts(spark: SparkSession, logs: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Maintain ``out_dir/counts``: events and visitors per (log_date, event) over the stream."""
+    """Maintain ``out_dir/counts``: events and visitors per (log_date, event) over the stream.
+
+    ``out_dir/positions`` notes how far in time each batch has come.
+    """
     seen_path, counts_path = f"{out_dir}/seen", f"{out_dir}/counts"
 
     def per_batch(batch: DataFrame, batch_no: int) -> None:
-        rows = batch.dropDuplicates(["log_id"]).select("log_id", "log_date", "event", "visitor_uuid")
-        dates = [r.log_date for r in rows.select("log_date").distinct().collect()]
-        fresh = _new_rows(spark, rows, seen_path, batch_no, "log_date", dates)
-        _write_batch(fresh, seen_path, batch_no, ["log_date"])
-        if not dates:
-            return
+        with _kept(batch.dropDuplicates(["log_id"]).select("log_id", "log_date", "event", "visitor_uuid", "datetime")) as rows:
+            dates = [r.log_date for r in rows.select("log_date").distinct().collect()]
+            if not dates:
+                return
+            fresh = _new_rows(spark, rows.drop("datetime"), seen_path, batch_no, "log_date", dates)
+            _write_batch(fresh, seen_path, batch_no, ["log_date"])
+            _write_batch(rows.agg(F.percentile_approx("datetime", PASSED).alias("position")), f"{out_dir}/positions", batch_no, [])
         seen = spark.read.parquet(seen_path).where(F.col("log_date").isin(dates))
         counts = seen.groupBy("log_date", "event").agg(
             F.count_distinct("log_id").alias("events"), F.count_distinct("visitor_uuid").alias("visitors"))
@@ -112,7 +141,15 @@ def daily_event_counts(spark: SparkSession, logs: DataFrame, out_dir: str, check
 
 
 def read_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/counts").select("log_date", "event", "events", "visitors")
+    """The counts, and whether they are ``final``: the stream is ``LATENESS`` past the end of the day.
+
+    A row that comes even later, dated far from its neighbours, isn't lost: it still
+    corrects its day.
+    """
+    position = spark.read.parquet(f"{out_dir}/positions").agg(F.max("position").alias("position"))
+    end = F.date_add("log_date", 1).cast("timestamp_ntz") + F.lit(LATENESS)
+    return spark.read.parquet(f"{out_dir}/counts").select(
+        "log_date", "event", "events", "visitors", (end <= position.select("position").scalar()).alias("final"))
 
 
 def quarterly_sink(spark: SparkSession, logs: DataFrame, out_dir: str, checkpoint: str,
@@ -121,16 +158,17 @@ def quarterly_sink(spark: SparkSession, logs: DataFrame, out_dir: str, checkpoin
     q_path, bad_path = f"{out_dir}/quarters", f"{out_dir}/quarantine"
 
     def per_batch(batch: DataFrame, batch_no: int) -> None:
-        rows = batch.dropDuplicates(["log_id"]).withColumn("partition", quarter_label(F.col("log_date"), quarters))
-        labels = [r.partition for r in rows.select("partition").distinct().collect() if r.partition]
-        good = _new_rows(spark, rows.where(F.col("partition").isNotNull()), q_path, batch_no, "partition", labels)
-        _write_batch(good, q_path, batch_no, ["partition"])
-        bad = rows.where(F.col("partition").isNull()).drop("partition")
-        prior_bad = read_batches(spark, bad_path)
-        if prior_bad is not None:
-            bad = bad.join(prior_bad.where(F.col("batch_no") < batch_no).select("log_id").distinct(),
-                           "log_id", "left_anti")
-        _write_batch(bad, bad_path, batch_no, [])
+        placed = batch.dropDuplicates(["log_id"]).withColumn("partition", quarter_label(F.col("log_date"), quarters))
+        with _kept(placed) as rows:
+            labels = [r.partition for r in rows.select("partition").distinct().collect() if r.partition]
+            good = _new_rows(spark, rows.where(F.col("partition").isNotNull()), q_path, batch_no, "partition", labels)
+            _write_batch(good, q_path, batch_no, ["partition"])
+            bad = rows.where(F.col("partition").isNull()).drop("partition")
+            prior_bad = read_batches(spark, bad_path)
+            if prior_bad is not None:
+                bad = bad.join(prior_bad.where(F.col("batch_no") < batch_no).select("log_id").distinct(),
+                               "log_id", "left_anti")
+            _write_batch(bad, bad_path, batch_no, [])
 
     _run(logs.writeStream.foreachBatch(per_batch), checkpoint)
 
@@ -150,22 +188,51 @@ def quarterly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- current status
 
 
-def current_status(spark: SparkSession, statuses: DataFrame, out_dir: str, checkpoint: str) -> None:
-    """Keep ``out_dir/changes``: per batch, the new current status of every order it touched."""
+def _newest(table: DataFrame) -> tuple[Column, int]:
+    """The slot that holds the newest rows of a row's ``bucket`` (null where none does), and the highest version."""
+    slots = (table.groupBy("bucket", "slot").agg(F.max("version").alias("version"))
+             .groupBy("bucket").agg(F.max(F.struct("version", "slot")).alias("newest")).select("bucket", "newest.*").collect())
+    by_bucket = F.create_map(*(F.lit(x) for r in slots for x in (r.bucket, r.slot))) if slots else F.lit(None).cast("map<int,int>")
+    return F.try_element_at(by_bucket, F.col("bucket")), max((r.version for r in slots), default=0)
+
+
+def current_status(spark: SparkSession, statuses: DataFrame, out_dir: str, checkpoint: str, buckets: int = 64) -> None:
+    """Keep ``out_dir/current``: one row with the current status of every order.
+
+    Orders are spread over ``buckets``, each with two slots. A batch merges its
+    changed orders with the newest rows of their buckets and writes the result to
+    the other slot. So a batch that fails half way leaves the rows it started from,
+    merging it again changes nothing, and other buckets aren't touched. The number
+    of buckets stays as first chosen.
+    """
     latest = (statuses.groupBy("order_id")
                       .agg(F.max(F.struct("status_dt", "status_id")).alias("s"))
                       .select("order_id", F.col("s.status_id").alias("status_id"),
                               F.col("s.status_dt").alias("status_dt")))
+    path = f"{out_dir}/current"
 
     def per_batch(batch: DataFrame, batch_no: int) -> None:
-        _write_batch(batch, f"{out_dir}/changes", batch_no, [])
+        bucket = F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int")
+        with _kept(batch.withColumn("bucket", bucket)) as changed:
+            touched = [r.bucket for r in changed.select("bucket").distinct().collect()]
+            if not touched:
+                return
+            merged, slot, version = changed, F.lit(None), 0
+            stored = read_batches(spark, path)
+            if stored is not None:
+                slot, version = _newest(stored)
+                rows = stored.where(F.col("bucket").isin(touched) & (F.col("slot") == slot)).select(changed.columns)
+                merged = latest_by(changed.unionByName(rows), ["bucket", "order_id"], ["status_dt", "status_id"])
+            (merged.withColumns({"version": F.lit(version + 1), "slot": F.when(slot == 0, 1).otherwise(0)})
+                   .repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                   .partitionBy("bucket", "slot").parquet(path))
 
     _run(latest.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint)
 
 
 def read_current_status(spark: SparkSession, out_dir: str) -> DataFrame:
-    changes = spark.read.parquet(f"{out_dir}/changes").select("order_id", "status_id", "status_dt")
-    return latest_by(changes, ["order_id"], ["status_dt", "status_id"])
+    table = spark.read.parquet(f"{out_dir}/current")
+    return table.where(F.col("slot") == _newest(table)[0]).select("order_id", "status_id", "status_dt")
 
 
 # --------------------------------------------------------------------------- jobs over a tables folder
@@ -192,9 +259,9 @@ def stream_dedupe_job(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def stream_daily_events_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    root, ck = _locations(spark, tables_dir, "user_logs_daily_events", out_dir)
+    root, ck = _locations(spark, tables_dir, "user_logs_daily_counts", out_dir)
     daily_event_counts(spark, stream_table(spark, tables_dir, "user_logs"), root, ck)
-    return read_daily_counts(spark, root)
+    return read_daily_counts(spark, root).drop("final")
 
 
 def stream_quarterly_sink_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -204,6 +271,6 @@ def stream_quarterly_sink_job(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def stream_latest_status_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    root, ck = _locations(spark, tables_dir, "order_status_latest", out_dir)
+    root, ck = _locations(spark, tables_dir, "order_status_current", out_dir)
     current_status(spark, stream_table(spark, tables_dir, "order_statuses"), root, ck)
     return read_current_status(spark, root)

@@ -2,11 +2,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import pytest
 
 from quarry.plans import delivery as dv
 from quarry.plans import user_logs as ul
+from quarry.sources.tables import SCHEMAS
 from quarry.streaming import jobs as sj
 from tests.conftest import assert_same, duck_rows
 
@@ -80,7 +82,7 @@ def test_streams_survive_restart_and_match_batch(spark, small, scratch):
         sj.daily_event_counts(spark, sj.stream_folder(spark, feed, "user_logs", 1), out, ck)
         sj.quarterly_sink(spark, sj.stream_folder(spark, feed, "user_logs", 1), qout, qck)
         sj.dedupe_logs(sj.stream_folder(spark, feed, "user_logs", 1), dout, dck)
-    assert_same(sj.read_daily_counts(spark, out), small, """
+    assert_same(sj.read_daily_counts(spark, out).drop("final"), small, """
         SELECT log_date, event, count(DISTINCT log_id) AS events, count(DISTINCT visitor_uuid) AS visitors
         FROM user_logs GROUP BY 1, 2""")
     assert_same(sj.quarterly_counts(spark, qout), small, ul.PARTITION_QUARTERLY_SQL)
@@ -127,3 +129,40 @@ def test_funnel_steps_follow_each_other(spark):
     rows += [(n, "f", None, event, begin, begin.date()) for n, event in ((4, "payment"), (1, "dish_view"), (3, "checkout"), (2, "add_to_cart"))]
     got = sorted(tuple(r) for r in ul.checkout_funnel(spark.createDataFrame(rows + rows[:3], LOG)).collect())
     assert got == [(dt.date(2024, 1, 1), 4, 4, 2, 2), (dt.date(2024, 2, 1), 1, 0, 0, 0)]
+
+
+def feed(spark, folder, name, rows):
+    """One more file of rows for a stream over ``folder``."""
+    spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.mode("append").parquet(str(folder))
+
+
+def test_days_are_final_after_72_hours(spark, tmp_path):
+    source, out, start = tmp_path / "logs", str(tmp_path / "out"), dt.datetime(2024, 5, 1)
+
+    def counts(*hours):
+        feed(spark, source, "user_logs", [
+            (int(h * 1000), "v", None, "view", start + dt.timedelta(hours=h), (start + dt.timedelta(hours=h)).date()) for h in hours])
+        sj.daily_event_counts(spark, sj.stream_folder(spark, str(source), "user_logs"), out, f"{tmp_path}/ck")
+        return {r.log_date.day: (r.events, r.final) for r in sj.read_daily_counts(spark, out).collect() if r.log_date.month == 5}
+
+    assert counts(1, 2) == {1: (2, False)}
+    assert counts(*(95 + i / 40 for i in range(30)), 24 * 300) == {1: (2, False), 4: (30, False)}   # one row far ahead doesn't end the day
+    assert counts(23.5)[1] == (3, False)   # about 72 hours late
+    assert counts(96.1)[1] == (3, True)
+    assert counts(5)[1] == (4, True)       # later still: corrects the day
+
+
+def test_status_table_is_updated_by_key(spark, tmp_path):
+    source, out, start = tmp_path / "statuses", str(tmp_path / "out"), dt.datetime(2024, 5, 1)
+    rng, sent = random.Random(9), []
+    for size in (40, 3, 1, 60, 0):   # each round restarts the stream
+        rows = [(rng.randrange(25), rng.randrange(1, 7), start + dt.timedelta(hours=rng.randrange(50))) for _ in range(size)]
+        sent += rows
+        feed(spark, source, "order_statuses", rows)
+        sj.current_status(spark, sj.stream_folder(spark, str(source), "order_statuses"), out, f"{tmp_path}/ck", buckets=4)
+        want = {order: max((at, status) for o, status, at in sent if o == order) for order, *_ in sent}
+        got = sj.read_current_status(spark, out).collect()
+        assert len(got) == len(want) and {r.order_id: (r.status_dt, r.status_id) for r in got} == want
+    # A replay of all batches, as after a lost checkpoint, ends with the same table.
+    sj.current_status(spark, sj.stream_folder(spark, str(source), "order_statuses"), out, f"{tmp_path}/ck2", buckets=4)
+    assert {r.order_id: (r.status_dt, r.status_id) for r in sj.read_current_status(spark, out).collect()} == want
