@@ -20,30 +20,21 @@ DEFAULT_RULES = (
     ("allow", "com/fr/"),
     ("block", "com/de/"),
 )
-# A small labelled table to learn from where the caller has none: made-up
-# addresses under reserved names, of unwanted and of ordinary sites.
-BLOCKED_URLS = """
-casino-royal.example/slots  online-casino.example/bonus  win-big.example/jackpot  poker-win.example/play
-sports-bets.example/odds  best-bets.example/free  betting-tips.example/today  free-spins.example/casino
-cheap-meds.example/buy  pills-online.example/order  cheap-viagra.example/pills  diet-pills.example/offer
-adult-video.example/xxx  adult-chat.example/live  hot-xxx.example/free  porn-tube.example/watch
-ads.example/click  track-ads.example/pixel  ad-server.example/banner  click-track.example/r
-spam-links.example/list  link-farm.example/seo  seo-spam.example/backlinks  farm-links.example/page
-cheap-loans.example/apply  fast-cash.example/loans  free-prize.example/claim  lottery-win.example/claim
-malware-crack.example/keygen  free-crack.example/download  fake-watches.example/replica  cheap-watches.example/sale
+# Words that make up the labelled addresses to learn from where the caller has
+# none: subjects of unwanted and of ordinary sites, and words that go with both.
+UNWANTED = """
+casino poker roulette slots jackpot gambling betting bets lottery adult porn xxx sex escorts webcams viagra cialis
+pills steroids malware keygen crack warez phishing spam backlinks linkfarm ads adserver popunder clickbait payday replica
 """
-ALLOWED_URLS = """
-news.example/world/2021  daily-news.example/politics  university.example/courses  library.example/catalogue
-museum.example/exhibitions  city-council.example/services  weather.example/forecast  recipes.example/soup
-blog.example/en/12  m.example/en/34  www.example/fr/56/  gardening.example/roses  history.example/archive
-docs.example/manual/install  software.example/releases  research.example/papers  hospital.example/patients
-school.example/teachers  travel-guide.example/rivers  railway.example/timetable  theatre.example/season
-forum.example/threads/91  encyclopedia.example/wiki/Tree  journal.example/issue/7  law.example/cases
-music.example/albums  film-reviews.example/drama  bookshop.example/novels  cooking.example/bread
-science.example/physics  health.example/nutrition  sports-club.example/fixtures  village.example/events
-blog.example/de/78.html  m.example/es/90  www.example/en/11?page=2  maps.example/region  mountains.example/hiking
-art-school.example/painting  open-data.example/tables  farmers-market.example/produce  free-software.example/tools
+ORDINARY = """
+news library museum university school hospital weather recipes gardening history research journal software manual
+railway theatre music books science health sports travel maps village council cooking painting forum physics law
+mountain river farm bakery bicycle football chess poetry architecture astronomy finance pets adventure address additive
 """
+EITHER = "free cheap best online my top daily world pro club shop live win track city link"
+# Many ordinary sites have invented names; these are joined from two or three parts.
+SYLLABLES = "ver nor tal min os ker lan di fro ta zen qui plo mar es hu"
+PLACES = "en de fr es news page item archive"
 GRAM_SIZES = (3, 4, 5)
 FEATURES = 1 << 16
 
@@ -108,10 +99,23 @@ def train(labelled: DataFrame) -> PipelineModel | None:
 
 
 def default_labelled(spark: SparkSession) -> DataFrame:
-    """``url`` and ``verdict`` of the labelled addresses above."""
-    rows = F.array(*(F.struct(F.lit(f"https://{url}").alias("url"), F.lit(verdict).alias("verdict"))
-                     for verdict, urls in (("block", BLOCKED_URLS), ("allow", ALLOWED_URLS)) for url in urls.split()))
-    return spark.range(1).select(F.inline(rows))
+    """``url`` and ``verdict`` of some 3,000 made-up addresses from the words above.
+
+    Each subject stands before and after each word that goes with both kinds.
+    Subdomains and paths are dealt out by hash, so only names tell the kinds apart.
+    """
+    each = lambda words: F.explode(F.split(F.lit(" ".join(words.split())), " "))
+    one = spark.range(1)
+    subjects = one.select(F.lit("block").alias("verdict"), each(UNWANTED).alias("name")).unionByName(
+        one.select(F.lit("allow").alias("verdict"), each(ORDINARY).alias("name")))
+    paired = subjects.select("verdict", "name", each(EITHER).alias("other")).select(
+        "verdict", F.explode(F.array(F.concat_ws("-", "name", "other"), F.concat_ws("-", "other", "name"), "name")).alias("site"))
+    invented = one.select(each(SYLLABLES).alias("a")).select("a", each(SYLLABLES).alias("b")).select(
+        F.lit("allow").alias("verdict"), F.explode(F.array(F.concat("a", "b"), F.concat("a", "b", "a"))).alias("site"))
+    dealt = lambda words, salt: F.get(F.array(*map(F.lit, words)), F.pmod(F.xxhash64("site", F.lit(salt)), F.lit(len(words))).cast("int"))
+    return paired.unionByName(invented).distinct().select("verdict", F.concat(
+        F.lit("https://"), dealt(["", "www.", "m.", "blog."], 1), "site", dealt([".example/", ".example.com/", ".example.net/"], 2),
+        dealt(PLACES.split(), 3), F.lit("/"), F.pmod(F.xxhash64("site"), F.lit(10_000)).cast("string")).alias("url"))
 
 
 def filter_urls(pages: DataFrame, labelled: DataFrame | None = None,
@@ -120,7 +124,7 @@ def filter_urls(pages: DataFrame, labelled: DataFrame | None = None,
 
     ``pages`` needs ``page_id`` and ``url``; other columns are ignored.
     ``labelled`` is a small table of ``url`` and ``verdict`` (allow or block);
-    the addresses in this module are the default. Returns one row for each
+    the addresses of ``default_labelled`` are the default. Returns one row for each
     input row: ``page_id``, ``host``, ``path``, ``rule`` (null where
     none fits), ``verdict`` and ``block_score`` (the model's probability). Null
     and malformed URLs have an empty host and path, which only the model
