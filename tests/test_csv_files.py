@@ -47,6 +47,12 @@ def test_sales_export_round_trip(spark, request, tmp_path, where):
     assert raw.exceptAll(loaded).isEmpty()
 
 
+def test_text_is_not_read_again_for_the_rows(spark, tmp_path):
+    (tmp_path / "sales.csv").write_text(f"{HEADER}\n{LINE}\n")
+    rows = read_csv(spark, f"{tmp_path}/sales.csv", SCHEMAS["car_sales_raw"])
+    assert rows.inputFiles() and not [f for f in rows.inputFiles() if f.endswith("sales.csv")]
+
+
 def test_only_an_unquoted_null_is_missing(spark, tmp_path):
     row = load(spark, tmp_path / "sales", LINE + "\r").first()
     assert tuple(row) == (7, "BMW X5, red", Decimal("9.5"), Decimal("12.000000000001"), dt.date(2020, 2, 29), "Ann",
