@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import functools
+import os
 from itertools import compress
 from unicodedata import is_normalized
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Characters that never join a neighbouring letter in one token.
 SUFFIX_MARKS = ".,;:!?*&$%#()[]|"
+# New words that go to the tokenizer in one call.
+WORDS_A_CALL = 2000
 
 
 class TextEncoder:
@@ -19,12 +24,13 @@ class TextEncoder:
     Many vocabularies drop white space and never join words, so a text's ids
     are the ids of its words in a row. The encoder tests the vocabulary for
     that property; one that lacks it gets whole texts. ``max_words`` bounds the
-    memory; the words are forgotten together when it is reached.
+    memory of ids; beyond it only the words of the latest texts stay. ``max_spans``
+    bounds that of positions, which are forgotten together.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 1_000_000, max_spans: int = 1_000_000):
         self.tokenizer = Tokenizer.from_file(path)
-        self.max_words = max_words
+        self.max_words, self.max_spans = max_words, max_spans
         size = self.tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         plain = self._ids
@@ -41,7 +47,7 @@ class TextEncoder:
         self.known_ends: dict[str, tuple[bytes, bytes]] = {"": (b"", b"")}
 
     def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _pack(self, ids) -> bytes:
         return np.array(ids, self.dtype).tobytes()
@@ -67,17 +73,37 @@ class TextEncoder:
 
     def encode(self, text: str) -> bytes:
         """Little-endian ids of the whole text, ``dtype`` wide each."""
+        return self.encode_all([text])[0].as_py()
+
+    def encode_all(self, texts: list[str], end: bytes = b"") -> pa.BinaryArray:
+        """Ids of every whole text as ``encode`` gives them, each text's followed by ``end``.
+
+        Every different word is looked up once for all texts.
+        """
         if not self.by_word:
-            return self._pack(self._ids(text))
-        words = self._words(text)
+            return pa.array([self._pack(self._ids(text)) + end for text in texts], pa.binary())
+        if self.folds_case:
+            texts = list(map(self._folded, texts))
+        lists = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.string()), "\n", " "), " ")
+        words = lists.values.dictionary_encode()
+        ids = self._known_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist())
+        stops = lists.offsets.to_numpy()[1:]
+        order = np.insert(words.indices.to_numpy(), stops, len(ids))
+        found = pa.array([*ids, end], pa.binary()).take(pa.array(order))
+        _, offsets, data = found.buffers()
+        ends = np.frombuffer(offsets, np.int32)[np.append(0, stops + np.arange(1, len(stops) + 1))]
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends), data])
+
+    def _known_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each of some different words."""
         ids = list(map(self.known.get, words))
-        if None in ids:
-            self._learn(set(compress(words, [i is None for i in ids])))
-            ids = map(self.known.__getitem__, words)
-        out = b"".join(ids)
+        new = set(compress(words, [i is None for i in ids]))
+        if new:
+            self._learn(new)
+            ids = list(map(self.known.__getitem__, words))
         if len(self.known) > self.max_words:
-            self.known = {"": b""}
-        return out
+            self.known = dict(zip(words, ids))
+        return ids
 
     def _learn(self, words: set[str]) -> None:
         """Add words: letters followed by marks share the ids of both parts."""
@@ -89,8 +115,9 @@ class TextEncoder:
                 whole.update(part for part in split[-1][1:] if part not in known)
             else:
                 whole.add(word)
-        letters = [w for w in whole if w.isalpha()]
-        if letters:
+        alphabetic = [w for w in whole if w.isalpha()]
+        for first in range(0, len(alphabetic), WORDS_A_CALL):
+            letters = alphabetic[first:first + WORDS_A_CALL]
             ids = np.array(self._ids(" ".join(letters)), self.dtype)
             ends = np.flatnonzero(self.word_end[ids]) + 1
             if len(ends) == len(letters) and ends[-1] == len(ids):
@@ -100,7 +127,7 @@ class TextEncoder:
                     start = end
                 whole.difference_update(letters)
         rest = list(whole)
-        for word, code in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False)):
+        for word, code in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             known[word] = self._pack(code.ids)
         for word, stem, marks in split:
             known[word] = known[stem] + known[marks]
@@ -131,7 +158,7 @@ class TextEncoder:
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         begins = np.cumsum(lengths + 1) - lengths - 1
         base = np.repeat(begins, [len(f[0]) // 4 for f in found])
-        if len(known) > self.max_words:
+        if len(known) > self.max_spans:
             self.known_ends = {"": (b"", b"")}
         return first + base, last + base
 
@@ -139,4 +166,6 @@ class TextEncoder:
 @functools.lru_cache(maxsize=2)
 def encoder(path: str) -> TextEncoder:
     """The worker's encoder for a vocabulary file; it outlives single tasks."""
+    # Spark already runs a task on each core, so more threads would only wait for each other.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextEncoder(path)

@@ -30,6 +30,8 @@ from quarry.llm.encoding import encoder
 from quarry.llm.staging import new_folder, read_table, stage
 
 BLOCK_BYTES = 1 << 20
+# Text that is encoded at once: enough for most words to come again.
+TEXT_BYTES = 8 << 20
 # Widths of the four ranks that each control byte describes.
 WIDTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.int64) + 1
 
@@ -90,10 +92,9 @@ def tokenize(texts: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         enc = encoder(tokenizer_path)
         end = np.array([end_id], enc.dtype).tobytes()
-        for batch in batches:
-            ids = [enc.encode(text or "") + end for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())],
-                                             ["doc_id", "ids"])
+        for batch in text_blocks(batches, TEXT_BYTES):
+            texts = [text or "" for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), enc.encode_all(texts, end)], ["doc_id", "ids"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     return texts.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids binary")
