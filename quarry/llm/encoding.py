@@ -28,7 +28,7 @@ class TextEncoder:
     bounds that of positions, which are forgotten together.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000, max_spans: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 500_000, max_spans: int = 1_000_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.max_words, self.max_spans = max_words, max_spans
         size = self.tokenizer.get_vocab_size()
